@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from sparkloom.operators import text as ops
 from sparkloom.session import run_dir
-from sparkloom.sources.tables import read_table
+from sparkloom.sources.tables import read_table, table_path
 from sparkloom.sources.text import read_word_counts, write_rows, write_word_counts
+from sparkloom.streaming.wordcount import counts_table, start_word_count_stream
 
 # Token pattern for DuckDB checks: runs of anything but the six ASCII blanks.
 _DUCK_TOKENS = "regexp_extract_all(value, '[^ \\t\\n\\r\\f\\x0B]+')"
@@ -126,6 +127,16 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_words(read_table(spark, data_dir, "corpus_lines"))
 
 
+def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming word count over ``corpus_lines`` until all of it is processed
+    and return the counts table."""
+    base = run_dir(spark, "word_count_stream")
+    query = start_word_count_stream(spark, table_path(data_dir, "corpus_lines"),
+                                    f"{base}/counts", f"{base}/checkpoint")
+    query.awaitTermination()
+    return counts_table(spark, f"{base}/counts")
+
+
 def approx_heavy_words(spark: SparkSession, data_dir: str, threshold: float = 0.001) -> DataFrame:
     """Words making up at least ``threshold`` of all corpus tokens, with their share."""
     return ops.heavy_words(read_table(spark, data_dir, "corpus_lines"), threshold)

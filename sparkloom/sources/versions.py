@@ -10,6 +10,8 @@ This assumes one writer per table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -29,24 +31,43 @@ def list_versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+        number = name[len(_PREFIX):].split("-", 1)[0]
+        if status.isDirectory() and name.startswith(_PREFIX) and number.isdigit():
             full = status.getPath().toString()
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(full + "/_SUCCESS"))
-            out.append((int(name[len(_PREFIX):]), full, done))
+            out.append((int(number), full, done))
     return sorted(out)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version, or None."""
-    committed = [p for _, p, done in list_versions(spark, root) if done]
-    return committed[-1] if committed else None
+    committed = [(n, p) for n, p, done in list_versions(spark, root) if done]
+    return max(committed)[1] if committed else None
+
+
+def is_committed(spark: SparkSession, root: str, number: int | None) -> bool:
+    """Whether version ``number`` under ``root`` is committed; with ``number`` None,
+    whether ``root`` itself holds a committed write."""
+    if number is None:
+        fs, path, jvm = _fs(spark, root)
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/_SUCCESS"))
+    return any(n == number and done for n, _, done in list_versions(spark, root))
+
+
+def version_path(spark: SparkSession, root: str, number: int) -> str:
+    """A new folder for version ``number``. A folder left by a failed attempt at the same
+    number is not reused or removed; the new attempt gets a suffixed name."""
+    taken = any(n == number for n, _, _ in list_versions(spark, root))
+    suffix = f"-{uuid.uuid4().hex[:12]}" if taken else ""
+    return f"{root.rstrip('/')}/{_PREFIX}{number:06d}{suffix}"
 
 
 def publish_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version under ``root`` and return its path."""
-    versions = list_versions(df.sparkSession, root)
+    spark = df.sparkSession
+    versions = list_versions(spark, root)
     number = (versions[-1][0] + 1) if versions else 1
-    path = f"{root.rstrip('/')}/{_PREFIX}{number:06d}"
+    path = version_path(spark, root, number)
     df.write.mode("errorifexists").parquet(path)
     return path
 
