@@ -16,7 +16,7 @@ def _lines(spark, values):
 def test_tokens_keep_case_and_punctuation(spark):
     df = _lines(spark, ["a  A a,", "", "\ta b", " \x0b\f "])
     got = {r["word"]: r["n"] for r in ops.word_count(df).collect()}
-    assert got == {"a": 3, "A": 1, "a,": 1, "b": 1}
+    assert got == {"a": 2, "A": 1, "a,": 1, "b": 1}
 
 
 def test_unicode_spaces_belong_to_tokens(spark):
