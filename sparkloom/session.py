@@ -68,6 +68,35 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/sparkloom"
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sparkloom`` importable in the Python workers of this session.
+
+    Jobs with Python functions (pandas functions, per-partition NumPy steps) refer to
+    helpers of this package. Where the package is not installed on the executors, a
+    zip of it is built on the driver once per application and distributed with
+    ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sparkloom-pkg-"), "sparkloom.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under :func:`output_root`."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex}"
