@@ -31,6 +31,30 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
         parts.getItem(0).alias("word"), parts.getItem(1).cast("bigint").alias("n"))
 
 
+def read_counts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Valid ``word<TAB>count`` lines of text files as ``path, word, n``; malformed
+    lines are skipped (see ``operators.text.parse_count_lines`` for the rules)."""
+    from sparkloom.operators.text import parse_count_lines
+
+    return parse_count_lines(read_lines(spark, paths)).where("valid").select("path", "word", "n")
+
+
+def read_labeled_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Samples from space-separated text files, class text in the last field:
+    ``path, value, features, label, valid``."""
+    from sparkloom.operators.samples import parse_space_separated
+
+    return parse_space_separated(read_lines(spark, paths))
+
+
+def read_labeled_csv(spark: SparkSession, paths: str | list[str], width: int) -> DataFrame:
+    """Samples from headerless CSV files, ``width`` numbers and an integer class:
+    ``path, value, features, label, valid``."""
+    from sparkloom.operators.samples import parse_comma_separated
+
+    return parse_comma_separated(read_lines(spark, paths), width)
+
+
 def write_rows(df: DataFrame, path: str) -> str:
     """Write a side output (rejects, reports) as parquet to a new folder."""
     df.write.mode("errorifexists").parquet(path)
