@@ -57,3 +57,16 @@ def test_lookup_project_sort_and_page(spark):
         [(1, 1), (2, 4), (3, 3), (4, 2)]
     second = ops.page_rows(cities, [F.col("city_name").asc()], "id", 2, 2).collect()
     assert [(r["position"], r["id"]) for r in sorted(second, key=lambda r: r["position"])] == [(3, 1), (4, 4)]
+
+
+def test_jdbc_round_trip_with_partitioned_read(spark, tmp_path):
+    from sparkloom.sources.jdbc import scan_jdbc, write_jdbc
+
+    # An embedded Derby database lives inside this process; no server is started.
+    url = f"jdbc:derby:{tmp_path / 'db'};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    cities = _cities(spark).select("id", "city_name", "population", "country_code")
+    write_jdbc(cities, url, "CITIES", properties=props)
+    back = scan_jdbc(spark, url, "CITIES", "id", num_partitions=3, properties=props)
+    assert back.rdd.getNumPartitions() == 3
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in cities.collect())
