@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.operators import samples as ops
-from sparkloom.session import run_dir
+from sparkloom.session import checkpoint_dir, run_dir
 from sparkloom.sources.tables import read_table
 from sparkloom.sources.text import write_rows
 
@@ -23,10 +23,20 @@ def sample_tables(spark: SparkSession, data_dir: str) -> ops.CleanSamples:
                              read_table(spark, data_dir, "target_rows"))
 
 
-def split_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean labelled samples with ``is_test``, and the dataset widths."""
+def split_labelled(spark: SparkSession, data_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Clean labelled samples with ``is_test``, and the dataset widths.
+
+    With ``materialize``, the split is checkpointed to the session's shared checkpoint
+    folder first: jobs that read it several times (block planning, both sides of the
+    neighbour grid, part sizes) then read one written table instead of re-running the
+    cleaning shuffles, and a lost executor does not send them back to the raw tables.
+    """
     clean = sample_tables(spark, data_dir)
-    return ops.split_samples(clean.labelled, seed=SEED, test_percent=TEST_PERCENT), clean.widths
+    split = ops.split_samples(clean.labelled, seed=SEED, test_percent=TEST_PERCENT)
+    if materialize:
+        checkpoint_dir(spark)
+        split = split.checkpoint(eager=True)
+    return split, clean.widths
 
 
 def text_lines(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
