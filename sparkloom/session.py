@@ -3,7 +3,7 @@
 Jobs that write side outputs (rejected rows, text files, models, table versions) put
 them under one root folder that every executor can reach. The root is, in order:
 
-1. the session setting ``sparkloom.output.dir``;
+1. the session setting ``spark.sparkloom.outputDir``;
 2. ``<spark.checkpoint.dir>/sparkloom``, the shared folder a cluster names for
    checkpoints.
 
@@ -20,7 +20,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "sparkloom.output.dir"
+OUTPUT_DIR_KEY = "spark.sparkloom.outputDir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 

@@ -37,7 +37,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("sparkloom.output.dir", f"{scratch}/out")
+        .config("spark.sparkloom.outputDir", f"{scratch}/out")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
