@@ -57,3 +57,48 @@ s AS (SELECT dataset, metric, avg(hit) AS score, avg((prediction = label)::INT::
 SELECT g.dataset, g.metric, 5 AS k, (w.width + 1)::INT AS num_fields, test_rows, train_rows,
        score, accuracy
 FROM grid g JOIN widths w USING (dataset) LEFT JOIN s USING (dataset, metric)"""
+
+# The same evaluation on features z-scored per dataset and position before the split.
+_SCALED_CTE = """
+sx AS (SELECT sample_id, dataset, label, unnest(generate_series(1, len(features))) AS pos,
+              unnest(features) AS v FROM labelled),
+ss AS (SELECT dataset, pos, avg(v) AS m, stddev_pop(v) AS sd FROM sx GROUP BY dataset, pos),
+scaled AS (SELECT sample_id, dataset, label,
+                  list(CASE WHEN sd > 0 THEN (v - m) / sd ELSE 0.0 END ORDER BY pos) AS features
+           FROM sx JOIN ss USING (dataset, pos) GROUP BY sample_id, dataset, label),
+split_scaled AS (SELECT *, (('0x' || substr(md5('10:' || sample_id), 1, 8))::UBIGINT % 100) < 30 AS is_test
+                 FROM scaled)"""
+
+
+def _on_scaled(sql: str) -> str:
+    import re
+
+    head = f"WITH {CLEAN_LABELLED_CTE},"
+    rest = sql[len(head):]
+    return f"{head}{_SCALED_CTE},{re.sub(r'FROM split\b', 'FROM split_scaled', rest)}"
+
+
+KNN_EVALUATE_SCALED_SQL = _on_scaled(KNN_EVALUATE_SQL)
+
+KNN_K_SWEEP_SQL = f"""{_PAIRS},
+l AS (SELECT query_id, dataset, label, neighbor_id, neighbor_label, m.metric, m.distance
+      FROM (SELECT *, unnest([{{'metric': 'manhattan', 'distance': manhattan}},
+                              {{'metric': 'euclidean', 'distance': euclidean}},
+                              {{'metric': 'chebyshev', 'distance': chebyshev}},
+                              {{'metric': 'cosine', 'distance': cosine}}]) AS m FROM p)
+      WHERE m.distance IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY metric, query_id
+                                   ORDER BY distance, neighbor_label, neighbor_id) AS rank FROM l),
+kk AS (SELECT unnest(generate_series(1, 15)) AS k),
+v AS (SELECT metric, query_id, dataset, label, k, neighbor_label, count(*)::BIGINT AS votes
+      FROM r JOIN kk ON r.rank <= kk.k GROUP BY ALL),
+c AS (SELECT metric, query_id, dataset, label, k,
+             arg_min(neighbor_label, (-votes, neighbor_label)) AS prediction,
+             CASE WHEN coalesce(sum(votes) FILTER (WHERE neighbor_label = label), 0) >= max(votes)
+                  THEN 1 ELSE 0 END AS hit
+      FROM v GROUP BY ALL),
+s AS (SELECT dataset, metric, k, avg(hit) AS score, avg((prediction = label)::INT::DOUBLE) AS accuracy
+      FROM c GROUP BY ALL),
+grid AS (SELECT DISTINCT dataset, unnest(['manhattan', 'euclidean', 'chebyshev', 'cosine']) AS metric FROM split),
+gk AS (SELECT dataset, metric, k FROM grid, kk)
+SELECT gk.dataset, gk.metric, gk.k::INT AS k, score, accuracy FROM gk LEFT JOIN s USING (dataset, metric, k)"""
