@@ -102,3 +102,71 @@ s AS (SELECT dataset, metric, k, avg(hit) AS score, avg((prediction = label)::IN
 grid AS (SELECT DISTINCT dataset, unnest(['manhattan', 'euclidean', 'chebyshev', 'cosine']) AS metric FROM split),
 gk AS (SELECT dataset, metric, k FROM grid, kk)
 SELECT gk.dataset, gk.metric, gk.k::INT AS k, score, accuracy FROM gk LEFT JOIN s USING (dataset, metric, k)"""
+
+
+def _distances(q: str, t: str) -> str:
+    """Pair table of query rows ``q`` and training rows ``t`` (``a``/``b`` features)."""
+    return f"""SELECT query_id, neighbor_id, dataset, label, neighbor_label,
+             list_sum(list_transform(generate_series(1, len(a)), lambda i: abs(a[i] - b[i]))) AS manhattan,
+             sqrt(list_sum(list_transform(generate_series(1, len(a)), lambda i: (a[i] - b[i]) * (a[i] - b[i])))) AS euclidean,
+             list_max(list_transform(generate_series(1, len(a)), lambda i: abs(a[i] - b[i]))) AS chebyshev,
+             CASE WHEN list_sum(list_transform(a, lambda x: x * x)) > 0
+                   AND list_sum(list_transform(b, lambda x: x * x)) > 0
+                  THEN 1 - list_sum(list_transform(generate_series(1, len(a)), lambda i: a[i] * b[i]))
+                       / (sqrt(list_sum(list_transform(a, lambda x: x * x)))
+                          * sqrt(list_sum(list_transform(b, lambda x: x * x)))) END AS cosine
+      FROM {q} JOIN {t} USING (dataset)"""
+
+
+def _text_sql() -> str:
+    from sparkloom.plans.samples import PARSE_LABELED_TEXT_SQL
+
+    return f"""WITH acc AS ({PARSE_LABELED_TEXT_SQL}),
+w AS (SELECT arg_max(n, (c, n)) AS width FROM (SELECT len(features) AS n, count(*) AS c FROM acc GROUP BY ALL)),
+split AS (SELECT line_id AS sample_id, 'text' AS dataset, features, label,
+                 (('0x' || substr(md5('10:' || line_id), 1, 8))::UBIGINT % 100) < 30 AS is_test
+          FROM acc, w WHERE len(features) = w.width),
+q AS (SELECT sample_id AS query_id, dataset, features AS a, label FROM split WHERE is_test),
+t AS (SELECT sample_id AS neighbor_id, dataset, features AS b, label AS neighbor_label FROM split WHERE NOT is_test),
+p AS ({_distances('q', 't')}),
+l AS (SELECT query_id, label, neighbor_id, neighbor_label, m.metric, m.distance
+      FROM (SELECT *, unnest([{{'metric': 'manhattan', 'distance': manhattan}},
+                              {{'metric': 'euclidean', 'distance': euclidean}},
+                              {{'metric': 'chebyshev', 'distance': chebyshev}},
+                              {{'metric': 'cosine', 'distance': cosine}}]) AS m FROM p)
+      WHERE m.distance IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY metric, query_id
+                                   ORDER BY distance, neighbor_label COLLATE "binary", neighbor_id) AS rank FROM l),
+v AS (SELECT metric, query_id, label, neighbor_label, count(*)::BIGINT AS votes FROM r WHERE rank <= 5 GROUP BY ALL),
+c AS (SELECT metric, query_id, label,
+             arg_max(neighbor_label, (votes, -rank_of)) AS prediction,
+             CASE WHEN coalesce(sum(votes) FILTER (WHERE neighbor_label = label), 0) >= max(votes)
+                  THEN 1 ELSE 0 END AS hit
+      FROM (SELECT *, dense_rank() OVER (PARTITION BY metric, query_id ORDER BY neighbor_label COLLATE "binary")
+                       AS rank_of FROM v) GROUP BY ALL),
+s AS (SELECT metric, avg(hit) AS score, avg((prediction = label)::INT::DOUBLE) AS accuracy FROM c GROUP BY metric),
+sizes AS (SELECT count(*) FILTER (WHERE is_test)::BIGINT AS test_rows,
+                 count(*) FILTER (WHERE NOT is_test)::BIGINT AS train_rows FROM split),
+grid AS (SELECT unnest(['manhattan', 'euclidean', 'chebyshev', 'cosine']) AS metric)
+SELECT grid.metric, 5 AS k, (w.width + 1)::INT AS num_fields, test_rows, train_rows, score, accuracy
+FROM grid CROSS JOIN sizes CROSS JOIN w LEFT JOIN s USING (metric)"""
+
+
+KNN_EVALUATE_TEXT_SQL = _text_sql()
+
+
+def _unlabelled_sql() -> str:
+    return f"""WITH {CLEAN_LABELLED_CTE},
+q AS (SELECT g.sample_id AS query_id, g.dataset, g.features AS a, NULL::INT AS label FROM good g
+      WHERE g.sample_id NOT IN (SELECT sample_id FROM target_rows)),
+t AS (SELECT sample_id AS neighbor_id, dataset, features AS b, label AS neighbor_label FROM labelled),
+p AS ({_distances('q', 't')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY manhattan, neighbor_label, neighbor_id) AS rank
+      FROM p),
+v AS (SELECT query_id, dataset, neighbor_label, count(*)::BIGINT AS votes FROM r WHERE rank <= 5 GROUP BY ALL)
+SELECT query_id AS sample_id, dataset, arg_min(neighbor_label, (-votes, neighbor_label)) AS prediction,
+       max(votes) AS votes
+FROM v GROUP BY query_id, dataset"""
+
+
+KNN_PREDICT_UNLABELED_SQL = _unlabelled_sql()
