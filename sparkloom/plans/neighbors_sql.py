@@ -170,3 +170,6 @@ FROM v GROUP BY query_id, dataset"""
 
 
 KNN_PREDICT_UNLABELED_SQL = _unlabelled_sql()
+
+APPROX_NEAREST_NEIGHBORS_SQL = f"""{_NEAREST}
+SELECT query_id, rank::INT AS rank, neighbor_id, distance FROM nn WHERE metric = 'euclidean'"""
