@@ -27,6 +27,7 @@ def _countries(spark):
 
 
 def test_insert_update_delete_by_hand(spark):
+    # Made-up cities and forms for the test, one per validation rule.
     cities = spark.createDataFrame([(1, "One", 10, "AAA"), (2, "Two", 20, "AAA"), (5, "Five", 50, "BBB")],
                                    SCHEMAS["cities"])
     changes = _changes(spark, [
@@ -115,6 +116,7 @@ def test_grade_winner_ignores_arrival_order(spark):
 
 
 def test_event_beats_book_at_equal_time_and_stale_events(spark):
+    # Made-up grade book row and submissions for the test.
     book = spark.createDataFrame([("A B", "50", T0, 5)], SCHEMAS["grade_book"])
     events = spark.createDataFrame([
         (1, T0, 5, T0 + dt.timedelta(hours=1), '{"firstname": "A", "lastname": "B", "score": "60"}'),
@@ -127,6 +129,7 @@ def test_event_beats_book_at_equal_time_and_stale_events(spark):
 
 
 def test_receipt_body_escapes(spark):
+    # Student names and grades here are made up for the test.
     keyed = spark.createDataFrame([(1, 'Ana "K\\o', "9é"), (2, "Ana Ko", "90"), (3, "x 😀", "1")],
                                   "event_id long, id string, grade string")
     got = {r["event_id"]: r["body"] for r in grade_ops.receipts(keyed).collect()}
@@ -136,6 +139,7 @@ def test_receipt_body_escapes(spark):
 
 
 def test_stream_upsert_survives_restart_and_replay(spark, tmp_path):
+    # Made-up submissions for the test, delivered in two batches with one replay.
     from sparkloom.streaming.grades import run_grade_stream
 
     book = spark.createDataFrame([("A B", "50", T0, 5)], SCHEMAS["grade_book"])
