@@ -89,7 +89,8 @@ def update(cities: DataFrame, validated: DataFrame) -> DataFrame:
 
 def delete(cities: DataFrame, validated: DataFrame) -> DataFrame:
     """Every city whose id no accepted delete names."""
-    gone = validated.where(F.col("accepted") & (F.col("action") == "delete")).select("id")
+    # De-duplicated first (partially, per task), so a city named by many forms is one key.
+    gone = validated.where(F.col("accepted") & (F.col("action") == "delete")).select("id").distinct()
     return cities.join(gone, "id", "left_anti").select(*CITY_COLUMNS)
 
 
@@ -100,7 +101,13 @@ def apply_changes(cities: DataFrame, validated: DataFrame) -> DataFrame:
     exists from its start (always, for a stored city; at its create, for a new one)
     until a delete after that start. Its values are those of the latest update after
     the start, else its starting values. Updates and deletes of an id that does not
-    exist at their moment change nothing. All of this is one grouping by id.
+    exist at their moment change nothing.
+
+    Because ids of new cities are new, "the latest update after the start" is the
+    latest update of the id if that one is after the start, and none otherwise; the
+    same holds for deletes. So the forms are first reduced to one row per id (with
+    partial aggregation, so a city with very many forms costs one row per task), and
+    only then joined to the table, one row per id on each side.
     """
     created = accepted_creates(validated, cities)
     base = cities.select(*CITY_COLUMNS, F.lit(None).cast("struct<t:timestamp,c:bigint>").alias("start"))
@@ -109,14 +116,15 @@ def apply_changes(cities: DataFrame, validated: DataFrame) -> DataFrame:
         "id", "action", _order_key().alias("at"),
         F.struct(F.col("city_name").alias("n"), F.col("population_value").alias("p"),
                  F.col("country_code").alias("c")).alias("vals"))
-    with_start = acts.join(starts.select("id", "start"), "id", "inner")
-    after = with_start.where(F.col("start").isNull() | (F.col("at") > F.col("start")))
-    per_id = after.groupBy("id").agg(
+    is_update = F.col("action") == "update"
+    per_id = acts.groupBy("id").agg(
         F.max(F.when(F.col("action") == "delete", F.col("at"))).alias("deleted_at"),
-        F.max_by(F.when(F.col("action") == "update", F.col("vals")),
-                 F.when(F.col("action") == "update", F.col("at"))).alias("u"))
-    final = starts.join(per_id, "id", "left").where(F.col("deleted_at").isNull())
-    hit = F.col("u").isNotNull()
+        F.max(F.when(is_update, F.col("at"))).alias("updated_at"),
+        F.max_by(F.when(is_update, F.col("vals")), F.when(is_update, F.col("at"))).alias("u"))
+    after_start = F.col("start").isNull()
+    final = (starts.join(per_id, "id", "left")
+             .where(F.col("deleted_at").isNull() | ~(after_start | (F.col("deleted_at") > F.col("start")))))
+    hit = F.col("u").isNotNull() & (after_start | (F.col("updated_at") > F.col("start")))
     return final.select(
         "id",
         F.when(hit, F.col("u.n")).otherwise(F.col("city_name")).alias("city_name"),

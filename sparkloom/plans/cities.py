@@ -49,7 +49,7 @@ def lookup_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows of the cities that update or delete forms name by id."""
     wanted = (read_table(spark, data_dir, "city_changes")
               .where(F.col("action").isin("update", "delete") & F.col("id").isNotNull())
-              .select("id"))
+              .select("id").distinct())
     return _cities(spark, data_dir).join(wanted, "id", "left_semi")
 
 
