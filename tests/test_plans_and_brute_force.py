@@ -83,3 +83,9 @@ def test_unlabelled_predictions_equal_brute_force(spark, small_dir):
         votes = Counter(t["label"] for t in near)
         best = max(votes.values())
         assert got[q["sample_id"]] == (min(lbl for lbl, v in votes.items() if v == best), best)
+
+
+def test_neighbour_jobs_plan_no_cross_join(spark, small_dir):
+    for job in (neighbors.pairwise_distances, neighbors.nearest_neighbors):
+        plan = _plan(job(spark, small_dir))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
