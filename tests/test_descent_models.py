@@ -105,3 +105,20 @@ def test_reloaded_models_predict_the_same(spark, small_dir, tmp_path):
             before = mops.predict(fitted, part).select("sample_id", "prediction").collect()
             after = mops.predict(mops.load(kind, folder, spark), part).select("sample_id", "prediction").collect()
             assert sorted(before) == sorted(after)
+
+
+def test_described_trees_are_well_formed(spark, small_dir):
+    nodes = mplans.describe_trees(spark, small_dir).collect()
+    trees = {}
+    for r in nodes:
+        trees.setdefault((r["model"], r["dataset"], r["tree_id"]), []).append(r)
+    assert {k[0] for k in trees} == {"tree", "forest"}
+    assert sum(1 for k in trees if k[0] == "forest") == 5 * sum(1 for k in trees if k[0] == "tree")
+    for rows in trees.values():
+        ids = {r["node_id"] for r in rows}
+        leaves = [r for r in rows if r["is_leaf"]]
+        splits = [r for r in rows if not r["is_leaf"]]
+        assert len(ids) == len(rows) and len(leaves) == len(splits) + 1
+        assert all(r["left_child"] in ids and r["right_child"] in ids for r in splits)
+        assert all(r["feature"] is not None and r["threshold"] is not None for r in splits)
+        assert all(r["prediction"] is not None for r in leaves)
