@@ -10,7 +10,7 @@ link and never forms the pairs of a group of copies:
    share a shingle among the first ``n - ceil(percent * n / 100) + 1`` of each. Those
    shingles deal the documents to tiles. They travel as packed arrays, one row for each
    bucket and task.
-3. *First pass.* Every document of a tile meets the tile's smallest document. The sizes
+3. *First pass.* Every document of a tile meets the tile's most central one. The sizes
    and the bit counts of the two bitmaps bound the overlap from above; pairs that stay
    possible are settled by intersecting the sorted shingle arrays.
 4. *Second pass.* Within a tile only documents that are still in different components can
@@ -40,6 +40,8 @@ PERCENT = 75
 #: A shingle in more sets than this counts as frequent; so many frequent ones are ranked.
 FREQUENT = 32
 MOST_FREQUENT = 1_000_000
+#: Least width of a bitmap; wider ones bound the overlap more tightly.
+BITS_PER_SHINGLE = 8
 BUCKET_SHINGLES = 2_000_000
 FLUSH_SHINGLES = 1_000_000
 TILE_ROWS = 2048
@@ -53,7 +55,7 @@ def prefix_length(n, percent: int):
 
 
 def _bitmap(values: np.ndarray) -> bytes:
-    width = max(64, 1 << int(2 * len(values) - 1).bit_length())
+    width = max(64, 1 << int(BITS_PER_SHINGLE * len(values) - 1).bit_length())
     bits = np.zeros(width, bool)
     bits[(values & _U(width - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
@@ -201,7 +203,8 @@ def _prefixer(k: int, percent: int, buckets: int, shared):
 def _tiles(table: pa.Table) -> pa.Table:
     """The tiles of one bucket that hold several documents: ``tile, id, pivot, rows``.
 
-    Tiles of the same documents are returned once. The pivot is the smallest id.
+    Tiles of the same documents are returned once. The pivot is the member that lies in the
+    most tiles of the bucket: the text that the others were most likely made from.
     """
     keys = np.concatenate([np.frombuffer(x, np.uint32) for x in table["keys"].to_pylist()])
     ids = np.concatenate([np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()])
@@ -216,12 +219,17 @@ def _tiles(table: pa.Table) -> pa.Table:
     at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     tile = np.add.reduceat(wb.mix(ids.view(_U)), at)
     rows = np.diff(np.concatenate([at, [len(keys)]]))
+    members, number, count = np.unique(ids, return_inverse=True, return_counts=True)
+    by_count = np.lexsort((members, -count))
+    rank = np.empty(len(members), np.int64)
+    rank[by_count] = np.arange(len(members))
+    pivot = members[by_count[np.minimum.reduceat(rank[number], at)]]
     _, first = np.unique(tile, return_index=True)
     chosen = np.zeros(len(at), bool)
     chosen[first] = True
     pick = np.repeat(chosen, rows)
     return pa.table({"tile": np.repeat(tile, rows)[pick].view(np.int64), "id": ids[pick],
-                     "pivot": np.repeat(np.minimum.reduceat(ids, at), rows)[pick],
+                     "pivot": np.repeat(pivot, rows)[pick],
                      "rows": np.repeat(rows, rows)[pick].astype(np.int64)})
 
 
@@ -236,32 +244,37 @@ def _bound_pairs(percent: int):
 
 
 def _tile_pairs(percent: int):
-    """Pairs of a tile that lie in different components and that size and bitmap allow."""
+    """Pairs of a tile that lie in different components and that size and bitmap allow.
+
+    One of each such pair lies outside the tile's commonest component, so only those
+    documents are taken in turn.
+    """
     def run(table: pa.Table) -> pa.Table:
-        side, size = table["side"].to_numpy(), table["n"].to_numpy()
-        ids, label = table["id"].to_numpy(), table["label"].to_numpy()
-        bits = table["bits"].to_pylist()
+        side, size, ids, label = (table[c].to_numpy() for c in ("side", "n", "id", "label"))
         crossing = table["p"][0].as_py() != table["q"][0].as_py()
-        out: list[np.ndarray] = []
+        bits = table["bits"].to_pylist()
         width = np.array([len(x) for x in bits])
         stacks = {w: (rows := np.flatnonzero(width == w),
                       np.frombuffer(b"".join(bits[r] for r in rows), np.uint8).reshape(len(rows), w))
                   for w in np.unique(width).tolist()}
-        for r in range(len(ids)):
-            if crossing and side[r]:
+        names, count = np.unique(label, return_counts=True)
+        common = label == names[count.argmax()]
+        out: list[np.ndarray] = []
+        for r in np.flatnonzero(~common).tolist():
+            near = (label != label[r]) & (common | (ids > ids[r])) & (
+                100 * np.minimum(size, size[r]) >= percent * np.maximum(size, size[r]))
+            if crossing:
+                near &= side != side[r]
+            if not near.any():
                 continue
-            for w in (width[r], 2 * width[r], width[r] // 2):
-                if w not in stacks:
-                    continue
+            own = np.frombuffer(bits[r], np.uint8)[None, :]
+            for w in {width[r], 2 * width[r], width[r] // 2} & stacks.keys():
                 rows, stack = stacks[w]
-                near = (label[rows] != label[r]) & (100 * np.minimum(size[rows], size[r])
-                                                    >= percent * np.maximum(size[rows], size[r]))
-                near &= (side[rows] == 1) if crossing else (ids[rows] > ids[r])
-                if near.any():
-                    rows, stack = rows[near], stack[near]
-                    bound = overlap_bound(np.frombuffer(bits[r], np.uint8)[None, :], stack, size[r], size[rows])
-                    rows = rows[_linked(bound, size[r], size[rows], percent)]
-                    out.append(np.stack([np.full(len(rows), ids[r]), ids[rows]]))
+                chosen = near[rows]
+                rows = rows[chosen]
+                bound = overlap_bound(own, stack[chosen], size[r], size[rows])
+                rows = rows[_linked(bound, size[r], size[rows], percent)]
+                out.append(np.stack([np.full(len(rows), ids[r]), ids[rows]]))
         a, b = np.concatenate(out, 1) if out else np.zeros((2, 0), np.int64)
         return pa.table({"a": a, "b": b})
     return run
