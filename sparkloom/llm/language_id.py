@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.llm.chargrams import gram_buckets, text_blocks
+from sparkloom.llm.selection import measured
 from sparkloom.session import checkpoint_dir, ship_package
 
 GRAMS = (1, 2, 3)
@@ -121,7 +122,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
     checkpoint_dir(spark)
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order"))
-    share = labelled.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    share = measured(labelled.groupBy(F.col(lang_col).alias("lang"))
+                     .agg((F.lit(float(per_language)) / F.count("*")).alias("share")))
     chance = F.pmod("order", F.lit(1 << 20)) / float(1 << 20)
     sample = rows.join(share, "lang").where(chance < F.col("share")).select("lang", "text", "order").checkpoint()
 
