@@ -2,8 +2,8 @@
 
 A feature is the presence of a hashed character n-gram in a text. Its value is the n-gram's
 naive Bayes log-count ratio between the classes, and a logistic regression on these scaled
-features gives the final weights. Only n-grams whose ratio stands out of its sampling noise
-take part, so that chance n-grams of very long texts don't add up.
+features gives the final weights. Only n-grams whose ratio stands out of sampling noise take
+part, so that chance n-grams of very long texts don't add up.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ BUCKET_BITS = 20
 #: Most labelled rows that a fit reads, and most n-grams that it keeps.
 TRAINING_ROWS = 20_000
 FEATURES = 20_000
-#: Least size of a log-count ratio in standard errors.
+#: An n-gram takes part when it is in so many training texts, and when its share of texts of
+#: the second class lies so many standard deviations from what chance gives.
+LEAST_TEXTS = 5
 LEAST_SIGNIFICANCE = 5.0
 SMOOTHING = 1.0
 REGULARISATION = 0.001
@@ -102,8 +104,10 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     total = counts.agg(F.sum(F.col("n0") + SMOOTHING), F.sum(F.col("n1") + SMOOTHING)).first()
     smooth = lambda c: F.col(c) + F.lit(SMOOTHING)
     ratio = F.log(smooth("n1") / total[1]) - F.log(smooth("n0") / total[0])
-    noise = F.sqrt(1 / smooth("n0") + 1 / smooth("n1"))
-    best = (counts.select("bucket", ratio.alias("ratio"), F.abs(ratio / noise).alias("size"))
+    share = total[1] / (total[0] + total[1])
+    texts = F.col("n0") + F.col("n1")
+    size = F.abs(F.col("n1") - texts * share) / F.sqrt(texts * share * (1 - share))
+    best = (counts.where(texts >= LEAST_TEXTS).select("bucket", ratio.alias("ratio"), size.alias("size"))
             .where(F.col("size") >= LEAST_SIGNIFICANCE).orderBy(F.desc("size"), "bucket").limit(FEATURES).toArrow())
     if not len(best):
         return empty
