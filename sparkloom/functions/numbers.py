@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z ends each pattern: $ would also match before a final line break.
 # Optional sign, digits, optional point and fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Optional sign and ASCII digits.
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # ASCII digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

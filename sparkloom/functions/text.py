@@ -25,4 +25,4 @@ def tokens(col: str | Column) -> Column:
 def strip_blanks(col: str | Column) -> Column:
     """Remove the six ASCII blanks at both ends of a text column."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{BLANK_RUN}|{BLANK_RUN}$", "")
+    return F.regexp_replace(c, f"^{BLANK_RUN}|{BLANK_RUN}\\z", "")

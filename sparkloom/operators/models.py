@@ -78,15 +78,34 @@ def fit(kind: str, train: DataFrame) -> Fitted:
     return Fitted(kind, est.fit(data), labels)
 
 
-def predict(fitted: Fitted, samples: DataFrame) -> DataFrame:
-    """Adds ``prediction`` (an original label) to ``samples``."""
-    arr = F.array(*[F.lit(v) for v in fitted.labels])
-    model = fitted.model.copy()
-    model.setFeaturesCol("vec").setPredictionCol("_pred")
+def _transform(model, samples: DataFrame, name: str) -> DataFrame:
+    """Adds the model's class index as column ``name``, without its other outputs."""
+    model = model.copy()
+    model.setFeaturesCol("vec").setPredictionCol(name)
     for col in ("setRawPredictionCol", "setProbabilityCol"):
         if hasattr(model, col):
             getattr(model, col)("")
-    out = model.transform(vectors(samples))
+    return model.transform(samples)
+
+
+def predict(fitted: Fitted, samples: DataFrame) -> DataFrame:
+    """Adds ``prediction`` (an original label) to ``samples``.
+
+    A forest predicts the class with the most tree votes, the smallest one at a tie.
+    (The forest model itself would sum the trees' class probabilities instead.)
+    """
+    arr = F.array(*[F.lit(v) for v in fitted.labels])
+    out = vectors(samples)
+    if fitted.kind == "forest":
+        names = [f"_tree_{i}" for i in range(len(fitted.model.trees))]
+        for name, tree in zip(names, fitted.model.trees):
+            out = _transform(tree, out, name)
+        votes = F.array(*names)
+        tally = F.transform(F.array_distinct(votes), lambda c: F.struct(
+            F.size(F.filter(votes, lambda v: v == c)).alias("n"), (-c).alias("c")))
+        out = out.withColumn("_pred", -F.array_max(tally)["c"]).drop(*names)
+    else:
+        out = _transform(fitted.model, out, "_pred")
     return (out.withColumn("prediction", F.element_at(arr, F.col("_pred").cast("int") + 1))
             .drop("_pred", "vec"))
 

@@ -1,13 +1,16 @@
 """Classifier jobs: fit per dataset on the seeded training part, save, reload,
 predict, describe, and compare with k-nearest neighbours.
 
-Training a kind of model for a data folder saves one model folder per dataset
-under the session's output folder; the prediction and description jobs load from
-there (training first when this session has not trained that kind yet).
+Training a kind of model saves one model per dataset and a report that says where each
+lies, in a folder named by the caller or else by the content of the sample tables. The
+prediction and description jobs load from there, in later sessions too, and train first
+where there is nothing yet. Changed tables lead to another folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,85 +18,95 @@ from pyspark.sql import functions as F
 from sparkloom.operators import models as ops
 from sparkloom.plans.neighbors import knn_evaluate
 from sparkloom.plans.samples import sample_tables, split_labelled
-from sparkloom.session import run_dir
+from sparkloom.session import output_root
+from sparkloom.sources.tables import table_path
+from sparkloom.sources.versions import fingerprint, latest_version, publish_version, read_latest
 
 REPORT_SCHEMA = ("dataset string, model string, train_rows bigint, test_rows bigint, classes bigint, "
                  "accuracy double")
 NB_SCHEMA = "dataset string, label int, prior double, weights array<double>, test_accuracy double"
 
-_trained: dict[tuple, dict] = {}
-
 
 def _folder_name(i: int, dataset: str) -> str:
     safe = "".join(ch if ch.isalnum() else "_" for ch in dataset)
     return f"{i:04d}-{safe}"
 
 
-def train(spark: SparkSession, data_dir: str, kind: str) -> dict:
-    """Fit ``kind`` per dataset, save each model, score the test part with the reloaded
-    model. Returns ``{"root", "folders": {dataset: folder}, "report": [...], "nb": [...]}``."""
-    key = (spark.sparkContext.applicationId, data_dir, kind)
-    if key in _trained:
-        return _trained[key]
+def train(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> list:
+    """Rows of the report on ``kind``: one per dataset, with the ``folder`` of its saved model.
+
+    Where ``folder`` holds no report yet, fits every dataset, saves the models and scores
+    the test parts with the reloaded models.
+    """
+    if folder is None:
+        tables = fingerprint(spark, table_path(data_dir, "feature_rows"), table_path(data_dir, "target_rows"))
+        folder = f"{output_root(spark)}/models/{tables}/{kind}"
+    if latest_version(spark, folder) is None:
+        report = _fit_all(spark, data_dir, kind, f"{folder}/fit-{uuid.uuid4().hex}")
+        publish_version(spark.createDataFrame(report, f"{REPORT_SCHEMA}, folder string").coalesce(1), folder)
+    return sorted(read_latest(spark, folder).collect(), key=lambda r: r["dataset"])
+
+
+def _fit_all(spark: SparkSession, data_dir: str, kind: str, root: str) -> list[tuple]:
     split, _ = split_labelled(spark, data_dir)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    root = f"{run_dir(spark, 'models')}/{kind}"
     sizes = {r["dataset"]: r for r in split.groupBy("dataset").agg(
         F.count(F.when(~F.col("is_test"), 1)).alias("train_rows"),
         F.count(F.when(F.col("is_test"), 1)).alias("test_rows")).collect()}
-    folders, report, nb = {}, [], []
+    report = []
     for i, dataset in enumerate(sorted(sizes)):
         part = split.where(F.col("dataset") == dataset)
         train_part, test_part = part.where(~F.col("is_test")), part.where(F.col("is_test"))
         n_train, n_test = sizes[dataset]["train_rows"], sizes[dataset]["test_rows"]
         if n_train == 0:
-            report.append((dataset, kind, n_train, n_test, 0, None))
+            report.append((dataset, kind, n_train, n_test, 0, None, None))
             continue
         fitted = ops.fit(kind, train_part)
-        folder = ops.save(fitted, f"{root}/{_folder_name(i, dataset)}")
-        loaded = ops.load(kind, folder, spark)
-        acc = ops.accuracy(ops.predict(loaded, test_part)).first()["accuracy"] if n_test else None
-        folders[dataset] = folder
-        report.append((dataset, kind, n_train, n_test, len(fitted.labels), acc))
-        if kind == "naive_bayes":
-            nb += [(dataset, label, prior, weights, acc)
-                   for label, prior, weights in ops.naive_bayes_parameters(fitted)]
+        saved = ops.save(fitted, f"{root}/{_folder_name(i, dataset)}")
+        acc = ops.accuracy(ops.predict(ops.load(kind, saved, spark), test_part)).first()["accuracy"] if n_test else None
+        report.append((dataset, kind, n_train, n_test, len(fitted.labels), acc, saved))
     split.unpersist()
-    _trained[key] = {"root": root, "folders": folders, "report": report, "nb": nb}
-    return _trained[key]
+    return report
+
+
+def _saved(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> list[tuple]:
+    """``(dataset, folder, accuracy)`` of the models of a kind."""
+    return [(r["dataset"], r["folder"], r["accuracy"]) for r in train(spark, data_dir, kind, folder) if r["folder"]]
 
 
-def _report(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return spark.createDataFrame(train(spark, data_dir, kind)["report"], REPORT_SCHEMA)
+def _report(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
+    return spark.createDataFrame([r[:6] for r in train(spark, data_dir, kind, folder)], REPORT_SCHEMA)
 
 
-def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Multinomial logistic regression (10 iterations, no intercept) per dataset."""
-    return _report(spark, data_dir, "logistic")
+    return _report(spark, data_dir, "logistic", folder)
 
 
-def train_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_tree_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Gini decision tree (depth 5, 32 bins) per dataset."""
-    return _report(spark, data_dir, "tree")
+    return _report(spark, data_dir, "tree", folder)
 
 
-def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Seeded forest of 5 Gini trees (depth 4, square-root feature share) per dataset."""
-    return _report(spark, data_dir, "forest")
+    return _report(spark, data_dir, "forest", folder)
 
 
-def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_naive_bayes_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Multinomial naive Bayes with add-one smoothing per dataset: its log priors and
     log feature weights per class, and the dataset's hold-out accuracy."""
-    return spark.createDataFrame(train(spark, data_dir, "naive_bayes")["nb"], NB_SCHEMA)
+    rows = [(dataset, label, prior, weights, accuracy)
+            for dataset, saved, accuracy in _saved(spark, data_dir, "naive_bayes", folder)
+            for label, prior, weights in ops.naive_bayes_parameters(ops.load("naive_bayes", saved, spark))]
+    return spark.createDataFrame(rows, NB_SCHEMA)
 
 
-def _predict(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    folders = train(spark, data_dir, kind)["folders"]
+def _predict(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
     clean = sample_tables(spark, data_dir).features
     parts = []
-    for dataset, folder in sorted(folders.items()):
-        loaded = ops.load(kind, folder, spark)
+    for dataset, saved, _ in _saved(spark, data_dir, kind, folder):
+        loaded = ops.load(kind, saved, spark)
         rows = clean.where(F.col("dataset") == dataset)
         parts.append(ops.predict(loaded, rows).select("sample_id", "dataset", "prediction"))
     if not parts:
@@ -104,32 +117,32 @@ def _predict(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return out
 
 
-def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_logistic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Class of every clean sample from its dataset's saved logistic model."""
-    return _predict(spark, data_dir, "logistic")
+    return _predict(spark, data_dir, "logistic", folder)
 
 
-def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_tree(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Class of every clean sample from its dataset's saved decision tree."""
-    return _predict(spark, data_dir, "tree")
+    return _predict(spark, data_dir, "tree", folder)
 
 
-def predict_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_forest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Class of every clean sample from its dataset's saved forest (majority of trees)."""
-    return _predict(spark, data_dir, "forest")
+    return _predict(spark, data_dir, "forest", folder)
 
 
-def predict_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_naive_bayes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Class of every clean sample from its dataset's saved naive Bayes model."""
-    return _predict(spark, data_dir, "naive_bayes")
+    return _predict(spark, data_dir, "naive_bayes", folder)
 
 
 def describe_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split and leaf nodes of the saved decision trees and forests, one row per node."""
     parts = []
     for kind in ("tree", "forest"):
-        for dataset, folder in sorted(train(spark, data_dir, kind)["folders"].items()):
-            parts.append(ops.tree_nodes(spark, kind, folder).select(
+        for dataset, saved, _ in _saved(spark, data_dir, kind):
+            parts.append(ops.tree_nodes(spark, kind, saved).select(
                 F.lit(kind).alias("model"), F.lit(dataset).alias("dataset"), "*"))
     out = parts[0]
     for p in parts[1:]:
@@ -141,7 +154,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of every classifier on every dataset, one split for all."""
     rows = []
     for kind in ("logistic", "tree", "forest", "naive_bayes"):
-        rows += [(r[0], kind, r[3], r[5]) for r in train(spark, data_dir, kind)["report"]]
+        rows += [(r[0], kind, r[3], r[5]) for r in train(spark, data_dir, kind)]
     models = spark.createDataFrame(rows, "dataset string, model string, test_rows bigint, accuracy double")
     knn = (knn_evaluate(spark, data_dir).where(F.col("metric") == "manhattan")
            .select("dataset", F.lit("knn").alias("model"), "test_rows", "accuracy"))

@@ -10,6 +10,7 @@ This assumes one writer per table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +79,19 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no committed version under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present content of files or folders: their files' names, sizes and
+    times of change. Results saved under it are found again until the data changes."""
+    seen = []
+    for p in paths:
+        fs, path, _ = _fs(spark, p)
+        todo = [fs.getFileStatus(path)]
+        while todo:
+            status = todo.pop()
+            if status.isDirectory():
+                todo += list(fs.listStatus(status.getPath()))
+            else:
+                seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:24]

@@ -4,10 +4,10 @@ Lines are read as a file stream and tokenized per micro-batch. A streaming
 aggregation (``groupBy(word).count()``, kept in Spark's checkpointed state store)
 emits, in update mode, the new totals of the words seen in each batch.
 ``foreachBatch`` replaces those words' rows in the counts table and publishes the
-result as table version ``batch id + 1``.
+result as the next table version.
 
 Replacing totals (rather than adding batch counts) makes a batch that is run again
-after a failure harmless, and a batch whose version is already committed is skipped.
+after a failure harmless. Such a batch is read in full, so that its state is committed.
 The file source and the state store resume from the checkpoint, so a restart
 neither loses nor recounts lines. Words never expire, so no watermark is needed;
 the state holds one row per distinct word.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.operators.text import words
 from sparkloom.sources.tables import stream_table
-from sparkloom.sources.versions import is_committed, latest_version, read_latest, version_path
+from sparkloom.sources.versions import latest_version, publish_version, read_latest
 
 COUNTS_SCHEMA = "word string, n bigint"
 
@@ -32,16 +32,16 @@ def start_word_count_stream(spark: SparkSession, source: str, table_root: str, c
     totals = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        target = epoch + 1
-        if is_committed(spark, table_root, target):
-            return
         if latest_version(spark, table_root):
             current = read_latest(spark, table_root, COUNTS_SCHEMA)
         else:
             current = spark.createDataFrame([], COUNTS_SCHEMA)
-        changed = batch.select("word", "n")
-        merged = current.join(changed.select("word"), "word", "left_anti").unionByName(changed)
-        merged.write.parquet(version_path(spark, table_root, target))
+        changed = batch.select("word", "n").persist()
+        try:
+            merged = current.join(changed.select("word"), "word", "left_anti").unionByName(changed)
+            publish_version(merged, table_root)
+        finally:
+            changed.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))

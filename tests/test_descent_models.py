@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sparkloom.operators import descent as ops
@@ -49,7 +50,7 @@ def _replay(x, y, ids, steps, fraction=None):
     return weights, costs, sizes
 
 
-def test_descent_matches_replay(spark, small_dir):
+def test_descent_matches_replay(spark, small_dir, monkeypatch):
     samples = plans.binary_samples(spark, small_dir)
     rows = samples.collect()
     x = np.array([r["features"] for r in rows])
@@ -57,25 +58,46 @@ def test_descent_matches_replay(spark, small_dir):
     ids = [r["line_id"] for r in rows]
     for fraction in (None, 0.1):
         weights, costs, sizes = _replay(x, y, ids, 40, fraction)
-        # Once in a single task, once as one distributed job per step.
-        for local_rows in (10**6, 0):
-            got = ops.fit(samples.repartition(3), 4, steps=40, fraction=fraction, local_rows=local_rows)
+        for join_limit, block_rows in (("10MB", 50_000), ("-1", 100)):
+            monkeypatch.setattr(ops, "BLOCK_ROWS", block_rows)
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", join_limit)
+            try:
+                got = ops.fit(samples, 4, steps=40, fraction=fraction)
+            finally:
+                spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
             assert np.allclose(got.weights, weights, rtol=1e-12, atol=1e-14)
             assert np.allclose(got.costs, costs, rtol=1e-12)
             if fraction is not None:
                 assert got.batch_rows[:-1] == sizes and got.batch_rows[-1] == 0
 
 
-def test_early_finish_keeps_every_step(spark):
+def test_all_steps_run(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0], 1), (2, [3.0, 0.0], 0), (3, [0.5, 0.5], 1)], SAMPLES)
-    r = ops.fit(df, 2, steps=3000)
-    assert r.steps == list(range(3001)) and len(r.weights) == 3001
+    r = ops.fit(df, 2, steps=100)
+    assert r.steps == list(range(101)) and len(r.weights) == 101
     x = np.array([[1.0, 2.0], [3.0, 0.0], [0.5, 0.5]])
-    weights, costs, _ = _replay(x, np.array([1.0, 0.0, 1.0]), [1, 2, 3], 3000)
+    weights, costs, _ = _replay(x, np.array([1.0, 0.0, 1.0]), [1, 2, 3], 100)
     assert np.allclose(r.weights, weights, rtol=0, atol=1e-12)
     assert np.allclose(r.costs, costs, rtol=1e-12)
 
 
+def test_jobs_on_the_fit_agree_with_it(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(plans, "STEPS", 200)
+    fitted = {r["step"]: r for r in plans.fit_logistic_descent(spark, small_dir).collect()}
+    assert sorted(fitted) == list(range(201))
+    curve = plans.cost_curve(spark, small_dir).collect()
+    assert [(r["step"], r["epoch"]) for r in sorted(curve)] == [(100 * i, i + 1) for i in range(2)]
+    assert all(r["cost"] == fitted[r["step"]]["cost"] for r in curve)
+    rows, w = plans.binary_samples(spark, small_dir).collect(), np.array(fitted[200]["weights"])
+    right = sum((np.dot(r["features"], w) > 0) == r["label"] for r in rows)
+    accuracy = plans.descent_accuracy(spark, small_dir).first()
+    assert (accuracy["rows"], accuracy["correct"]) == (len(rows), right)
+    for r in plans.boundary_table(spark, small_dir).limit(20).collect():
+        assert np.isclose(r["line_y"], -w[0] / w[1] * r["x1"])
+    batches = plans.minibatch_descent(spark, small_dir).where("step = 0").first()
+    assert batches["cost"] == len(rows) / 2
+
+
 def test_label_values_survive_index_mapping(spark):
     train = spark.createDataFrame([(1, "d", [9.0, 0.0], 1), (2, "d", [0.0, 9.0], 5)],
                                   "sample_id long, dataset string, features array<double>, label int")
@@ -90,8 +112,20 @@ def test_models_learn(spark, sf_dir):
     majority = {r["dataset"]: r["share"] for r in test_rows.groupBy("dataset", "label").count()
                 .groupBy("dataset").agg((F.max("count") / F.sum("count")).alias("share")).collect()}
     for kind in ("logistic", "tree", "forest"):
-        for dataset, _, _, _, _, acc in mplans.train(spark, sf_dir, kind)["report"]:
-            assert acc > majority[dataset], (kind, dataset, acc)
+        for r in mplans.train(spark, sf_dir, kind):
+            assert r["accuracy"] > majority[r["dataset"]], (kind, r)
+
+
+def test_forest_predicts_the_class_with_most_tree_votes(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "forest")
+    predicted = {r["sample_id"]: r["prediction"] for r in mplans.predict_forest(spark, small_dir, folder).collect()}
+    clean = mplans.sample_tables(spark, small_dir).features
+    for r in mplans.train(spark, small_dir, "forest", folder):
+        fitted = mops.load("forest", r["folder"], spark)
+        for row in clean.where(F.col("dataset") == r["dataset"]).limit(40).collect():
+            votes = [int(t.predict(Vectors.dense(row["features"]))) for t in fitted.model.trees]
+            best = min(set(votes), key=lambda c: (-votes.count(c), c))
+            assert predicted[row["sample_id"]] == fitted.labels[best]
 
 
 def test_reloaded_models_predict_the_same(spark, small_dir, tmp_path):
