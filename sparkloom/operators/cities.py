@@ -4,7 +4,7 @@ The city table is ``id, city_name, population, country_code`` and the change for
 are ``change_id, submitted_at, action, id, city_name, population, country_code`` with
 the population still as typed. Forms act in the order ``(submitted_at, change_id)``.
 
-The allowed country codes form a small dimension table and are broadcast. Changes
+Changes
 and cities are joined and grouped on the city id, which is unique, so a country that
 holds many cities never concentrates work in one task.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.functions.numbers import DIGITS_PATTERN, strict_long
 from sparkloom.functions.text import strip_blanks
-from sparkloom.operators.ordering import number_rows
+from sparkloom.operators.ordering import number_rows, number_within
 
 CITY_COLUMNS = ["id", "city_name", "population", "country_code"]
 ACTIONS = ("create", "update", "delete")
@@ -34,8 +34,7 @@ def validate_changes(changes: DataFrame, countries: DataFrame) -> DataFrame:
     with a blank name), ``bad_population`` (not ASCII digits fitting 64 bits after
     trimming), ``unknown_country`` (not exactly an allowed code).
     """
-    codes = F.broadcast(countries.select(F.col("country_code").alias("_code")).distinct()
-                        .withColumn("_known", F.lit(True)))
+    codes = countries.select(F.col("country_code").alias("_code")).distinct().withColumn("_known", F.lit(True))
     forms = changes.distinct()
     pop = strict_long(strip_blanks("population"), DIGITS_PATTERN)
     writes = F.col("action").isin("create", "update")
@@ -132,6 +131,52 @@ def apply_changes(cities: DataFrame, validated: DataFrame) -> DataFrame:
         F.when(hit, F.col("u.c")).otherwise(F.col("country_code")).alias("country_code"))
 
 
+def audit(cities: DataFrame, validated: DataFrame) -> DataFrame:
+    """Every accepted form that touched a city, in order, with the city's row after it.
+
+    Returns ``id, step, change_id, submitted_at, action, city_name, population,
+    country_code``. An id takes forms from its start to its first delete, so that delete is
+    found first and each form is then judged alone, whatever number a city has.
+    """
+    at, day = _order_key(), F.floor(F.unix_micros("submitted_at") / 86_400_000_000)
+    created = accepted_creates(validated, cities).withColumn("action", F.lit("create"))
+    starts = (cities.select("id", F.lit(None).cast("struct<t:timestamp,c:bigint>").alias("start"))
+              .unionByName(created.select("id", at.alias("start"))))
+    later = validated.where(F.col("accepted") & F.col("action").isin("update", "delete")).select(
+        "id", "change_id", "submitted_at", "action", "city_name", F.col("population_value").alias("population"),
+        "country_code")
+    after_start = F.col("start").isNull() | (F.col("at") > F.col("start"))
+    deletes = later.where("action = 'delete'").select("id", at.alias("at")).distinct().join(starts, "id").where(after_start)
+    lives = starts.join(deletes.groupBy("id").agg(F.min("at").alias("end")), "id", "left")
+    gone = F.col("action") == "delete"
+    touched = (later.withColumn("at", at).join(lives, "id")
+               .where(after_start & (F.col("end").isNull() | (F.col("at") <= F.col("end"))))
+               .select("id", "change_id", "submitted_at", "action",
+                       *[F.when(~gone, F.col(c)).alias(c) for c in CITY_COLUMNS[1:]]))
+    steps = touched.unionByName(created.select(touched.columns)).withColumn("day", day)
+    return number_within(steps, "id", "day", ["submitted_at", "change_id"], "step").select(
+        "id", "step", "change_id", "submitted_at", "action", *CITY_COLUMNS[1:])
+
+
+def by_country(cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """Cities, unknown and total population and the largest city of each country.
+
+    One more row, with null country columns, stands for all cities whose code is null or
+    unknown, if there are any. Cities are summed by code before the join.
+    """
+    known = F.col("population").isNotNull()
+    per_code = cities.groupBy(F.col("country_code").alias("code")).agg(
+        F.count(F.lit(1)).alias("cities"), F.count(F.when(~known, 1)).alias("unknown_population"),
+        F.sum(F.col("population").cast("decimal(20,0)")).alias("population"),
+        F.max(F.when(known, F.struct("population", (-F.col("id")).alias("id")))).alias("largest"))
+    return (per_code.join(countries, F.col("code") == F.col("country_code"), "full")
+            .groupBy("country_code", "country_name", "continent").agg(
+                F.coalesce(F.sum("cities"), F.lit(0)).alias("cities"),
+                F.coalesce(F.sum("unknown_population"), F.lit(0)).alias("unknown_population"),
+                F.sum("population").cast("decimal(38,0)").alias("population"),
+                (-F.max("largest")["id"]).alias("largest_id")))
+
+
 def search(cities: DataFrame, text: str) -> DataFrame:
     """Cities whose ``id name population code`` text contains every search word,
     ignoring case (a NULL field counts as empty text)."""
@@ -146,8 +191,8 @@ def unknown_country(cities: DataFrame, countries: DataFrame) -> DataFrame:
     """Cities whose code is NULL or not an allowed code, and whether trimming blanks
     and upper-casing would make it one."""
     codes = countries.select("country_code").distinct()
-    known = F.broadcast(codes.withColumnRenamed("country_code", "_k"))
-    fixed = F.broadcast(codes.withColumnRenamed("country_code", "_f").withColumn("fixable", F.lit(True)))
+    known = codes.withColumnRenamed("country_code", "_k")
+    fixed = codes.withColumnRenamed("country_code", "_f").withColumn("fixable", F.lit(True))
     unknown = cities.join(known, cities["country_code"] == known["_k"], "left_anti")
     return (unknown.join(fixed, F.upper(strip_blanks(unknown["country_code"])) == fixed["_f"], "left")
             .select("id", "city_name", "country_code",

@@ -2,7 +2,8 @@
 
 A *sample* row is ``sample_id, dataset, features ARRAY<DOUBLE>, label``. All jobs work
 on any number of datasets at once; per-dataset statistics are small tables (one row
-per dataset, or per dataset and position) that are joined back by dataset.
+per dataset, or per dataset and position) that are brought back to the rows without
+shuffling these by dataset.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkloom.functions.numbers import DECIMAL_PATTERN, SIGNED_INTEGER_PATTERN, strict_decimal
 from sparkloom.functions.split import is_test
 from sparkloom.functions.text import strip_blanks
+from sparkloom.operators.facts import with_facts
 
 
 def _all_decimal(arr: Column) -> Column:
@@ -74,6 +76,8 @@ class CleanSamples:
 
     features: DataFrame
     """One clean, unambiguous feature row per sample id: ``sample_id, dataset, features``."""
+    marked: DataFrame
+    """``features`` with ``label`` and ``label_versions``, the number of different labels (or NULL)."""
     labelled: DataFrame
     """Clean labelled samples: ``sample_id, dataset, features, label``."""
     unlabelled: DataFrame
@@ -97,7 +101,7 @@ def clean_samples(feature_rows: DataFrame, target_rows: DataFrame) -> CleanSampl
               .agg(F.count(F.lit(1)).alias("versions"),
                    F.first("dataset").alias("dataset"),
                    F.first("features").alias("features")))
-    checked = (per_id.join(widths, "dataset", "left")
+    checked = (with_facts(per_id, widths, "dataset")
                .withColumn("reason", F.when(F.col("versions") > 1, F.lit("conflicting_features"))
                            .when(F.exists("features", lambda x: x.isNull()), F.lit("null_feature"))
                            .when(F.size("features") != F.col("width"), F.lit("wrong_width"))))
@@ -106,14 +110,21 @@ def clean_samples(feature_rows: DataFrame, target_rows: DataFrame) -> CleanSampl
     labels = (target_rows.select("sample_id", "label").distinct()
               .groupBy("sample_id")
               .agg(F.count(F.lit(1)).alias("label_versions"), F.first("label").alias("label")))
-    good_labels = labels.where(F.col("label_versions") == 1).select("sample_id", "label")
-
-    labelled = features.join(good_labels, "sample_id", "inner")
-    unlabelled = features.join(labels.select("sample_id"), "sample_id", "left_anti")
+    marked = features.join(labels, "sample_id", "left")
     rejected = (checked.where(F.col("reason").isNotNull()).select("sample_id", "reason")
                 .unionByName(labels.where(F.col("label_versions") > 1)
                              .select("sample_id", F.lit("conflicting_labels").alias("reason"))))
-    return CleanSamples(features, labelled, unlabelled, rejected, widths)
+    return CleanSamples(features, marked, labelled(marked), unlabelled(marked), rejected, widths)
+
+
+def labelled(marked: DataFrame) -> DataFrame:
+    """The marked samples that have one label."""
+    return marked.where("label_versions = 1").drop("label_versions")
+
+
+def unlabelled(marked: DataFrame) -> DataFrame:
+    """The marked samples that have no label."""
+    return marked.where("label_versions is null").drop("label", "label_versions")
 
 
 def split_samples(samples: DataFrame, id_col: str = "sample_id", seed: int = 10,
@@ -136,13 +147,13 @@ def count_classes(split: DataFrame, key: str = "dataset") -> DataFrame:
 def count_fields(feature_rows: DataFrame, key: str = "dataset") -> DataFrame:
     """Per dataset: distinct rows, smallest and largest width (label included), and
     the number of rows whose width differs from the most frequent one."""
-    rows = feature_rows.select("sample_id", key, "features").distinct()
-    widths = mode_width(rows, key)
-    return (rows.join(widths, key, "left").groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.min(F.size("features")) + 1).cast("int").alias("min_fields"),
-        (F.max(F.size("features")) + 1).cast("int").alias("max_fields"),
-        F.count(F.when(F.size("features") != F.col("width"), 1)).alias("ragged_rows")))
+    widths = (feature_rows.select("sample_id", key, "features").distinct()
+              .groupBy(key, F.size("features").alias("width")).agg(F.count(F.lit(1)).alias("n")))
+    return widths.groupBy(key).agg(
+        F.sum("n").alias("rows"),
+        (F.min("width") + 1).cast("int").alias("min_fields"),
+        (F.max("width") + 1).cast("int").alias("max_fields"),
+        (F.sum("n") - F.max("n")).alias("ragged_rows"))
 
 
 def position_stats(samples: DataFrame, key: str = "dataset") -> DataFrame:
@@ -158,7 +169,7 @@ def standardize(samples: DataFrame, fit_on: DataFrame | None = None, key: str =
     """Z-score every feature per dataset with the population deviation (0 when constant).
 
     The statistics are one small row per dataset (arrays as wide as the features),
-    joined back by dataset; the rescaling is one ``transform`` over each array.
+    brought back to the samples; the rescaling is one ``transform`` over each array.
     """
     stats = position_stats(samples if fit_on is None else fit_on, key)
     per_dataset = stats.groupBy(key).agg(
@@ -168,5 +179,5 @@ def standardize(samples: DataFrame, fit_on: DataFrame | None = None, key: str =
         lambda x, i: F.when(F.col("st")[i]["sd"] > 0,
                             (x - F.col("st")[i]["mean_value"]) / F.col("st")[i]["sd"])
         .otherwise(F.lit(0.0)))
-    return (samples.join(per_dataset, key, "left")
+    return (with_facts(samples, per_dataset, key)
             .withColumn("features", scaled).drop("st"))

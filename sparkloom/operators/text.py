@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.functions.numbers import strict_long
 from sparkloom.functions.text import strip_blanks, tokens
+from sparkloom.session import checkpoint_dir
 
 
 def tokenize(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -61,21 +62,37 @@ def file_token_stats(lines: DataFrame, path: str = "path", text: str = "value",
                      line_no: str = "line_no") -> DataFrame:
     """Per file: lines, blank lines, tokens, distinct words and the largest line number.
 
-    Line statistics and word statistics are two aggregations joined on the file key;
-    the distinct-word count reuses the per-file word counts, so no token is kept twice.
+    One scan: tokens are first counted per file and word. The first token of a line, or
+    the lone row of a blank line, stands for the line.
     """
-    per_line = lines.select(path, line_no, F.size(tokens(text)).alias("k"))
-    line_stats = per_line.groupBy(path).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("k") == 0, 1)).alias("blank_lines"),
-        F.sum("k").cast("bigint").alias("tokens"),
-        F.max(line_no).alias("max_line_no"))
-    distinct_words = (word_count_by(lines, path, text).groupBy(path)
-                      .agg(F.count(F.lit(1)).alias("distinct_words")))
-    return (line_stats.join(distinct_words, path, "left")
-            .select(path, "lines", "blank_lines", "tokens",
-                    F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
-                    "max_line_no"))
+    pos = F.col("pos")
+    per_word = (lines.select(path, line_no, F.posexplode_outer(tokens(text)).alias("pos", "word"))
+                .groupBy(path, "word").agg(
+                    F.count(F.when(F.coalesce(pos, F.lit(0)) == 0, 1)).alias("lines"),
+                    F.count(F.when(pos.isNull(), 1)).alias("blank_lines"),
+                    F.count("word").alias("tokens"),
+                    F.max(line_no).alias("max_line_no")))
+    return per_word.groupBy(path).agg(
+        *[F.sum(c).alias(c) for c in ("lines", "blank_lines", "tokens")],
+        F.count("word").alias("distinct_words"), F.max("max_line_no").alias("max_line_no"))
+
+
+def keywords(counts: DataFrame, key: str = "path", k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that set it apart: ``key, word, n, files, score``.
+
+    ``counts`` has ``key, word, n``. The score is ``n * ln(all files / files with the word)``,
+    rounded to 9 decimals; ties go to the word that sorts first. Words that every file has
+    are left out. Each task keeps its best ``k`` per file before rows move to the ranking.
+    """
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    total = counts.select(key).distinct().count()
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < total)
+    best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
+    return (counts.join(files, "word")
+            .withColumn("score", F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("files")), 9))
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+            .select(key, "word", "n", "files", "score"))
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:

@@ -1,7 +1,7 @@
 """City table jobs over ``cities``, ``countries`` and ``city_changes``.
 
-Jobs that change the table publish a complete new version under a fresh table folder
-and return that version read back.
+Jobs that change the table publish the result as the next version in ``table_root``, or in
+a fresh folder where none is given, and return that version read back.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkloom.operators import cities as ops
 from sparkloom.operators.ordering import number_rows, page
-from sparkloom.session import run_dir
+from sparkloom.session import checkpoint_dir, run_dir
 from sparkloom.sources.tables import SCHEMAS, read_table
 from sparkloom.sources.text import write_rows
 from sparkloom.sources.versions import publish_version, read_latest
@@ -29,8 +29,8 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "countries"))
 
 
-def _publish(spark: SparkSession, table: DataFrame, job: str) -> DataFrame:
-    root = f"{run_dir(spark, job)}/cities"
+def _publish(spark: SparkSession, table: DataFrame, job: str, table_root: str | None) -> DataFrame:
+    root = table_root or f"{run_dir(spark, job)}/cities"
     publish_version(table, root)
     return read_latest(spark, root, SCHEMAS["cities"])
 
@@ -79,29 +79,44 @@ def validate_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("change_id", "action", "accepted", "reason")
 
 
-def insert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_cities(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Publish the table with the accepted creates appended under new ids."""
-    return _publish(spark, ops.insert(_cities(spark, data_dir), _validated(spark, data_dir)), "insert_cities")
+    return _publish(spark, ops.insert(_cities(spark, data_dir), _validated(spark, data_dir)), "insert_cities", table_root)
 
 
-def update_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_cities(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Publish the table with each city's latest accepted update applied."""
-    return _publish(spark, ops.update(_cities(spark, data_dir), _validated(spark, data_dir)), "update_cities")
+    return _publish(spark, ops.update(_cities(spark, data_dir), _validated(spark, data_dir)), "update_cities", table_root)
 
 
-def delete_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_cities(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Publish the table without the cities named by accepted deletes."""
-    return _publish(spark, ops.delete(_cities(spark, data_dir), _validated(spark, data_dir)), "delete_cities")
+    return _publish(spark, ops.delete(_cities(spark, data_dir), _validated(spark, data_dir)), "delete_cities", table_root)
 
 
-def apply_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validated_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated forms, written once for jobs that read them several times."""
+    checkpoint_dir(spark)
+    return _validated(spark, data_dir).checkpoint()
+
+
+def apply_city_changes(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Validate every form, write rejects aside, apply the accepted ones in order and
     publish the result as a new table version."""
-    validated = _validated(spark, data_dir)
-    base = run_dir(spark, "apply_city_changes")
-    write_rows(validated.where(~F.col("accepted")).drop("population_value"), f"{base}/rejected")
-    publish_version(ops.apply_changes(_cities(spark, data_dir), validated), f"{base}/cities")
-    return read_latest(spark, f"{base}/cities", SCHEMAS["cities"])
+    validated = _validated_once(spark, data_dir)
+    write_rows(validated.where(~F.col("accepted")).drop("population_value"),
+               f"{run_dir(spark, 'apply_city_changes')}/rejected")
+    return _publish(spark, ops.apply_changes(_cities(spark, data_dir), validated), "apply_city_changes", table_root)
+
+
+def city_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted form that touched a city, with the city's row right after it."""
+    return ops.audit(_cities(spark, data_dir), _validated_once(spark, data_dir))
+
+
+def country_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities, population and largest city per country, and of the cities without one."""
+    return ops.by_country(_cities(spark, data_dir), read_table(spark, data_dir, "countries"))
 
 
 def cities_unknown_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +195,10 @@ SELECT id, city_name, country_code,
 FROM cities
 WHERE country_code IS NULL OR country_code NOT IN (SELECT country_code FROM countries)
 """
+COUNTRY_POPULATION_SQL = """
+SELECT k.country_code, k.country_name, k.continent, count(c.id)::BIGINT AS cities,
+       count(c.id) FILTER (WHERE c.population IS NULL)::BIGINT AS unknown_population,
+       sum(c.population)::DECIMAL(38, 0) AS population,
+       arg_max(c.id, (c.population, -c.id)) FILTER (WHERE c.population IS NOT NULL) AS largest_id
+FROM cities c FULL JOIN countries k ON c.country_code = k.country_code GROUP BY ALL
+"""

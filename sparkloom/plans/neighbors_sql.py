@@ -47,6 +47,9 @@ SELECT metric, query_id, neighbor_label, votes FROM v"""
 KNN_CLASSIFY_SQL = f"""{_NEAREST}
 SELECT metric, query_id, dataset, label, prediction, hit FROM c"""
 
+KNN_CONFUSION_SQL = f"""{_NEAREST}
+SELECT dataset, metric, label, prediction, count(*)::BIGINT AS n FROM c GROUP BY ALL"""
+
 KNN_EVALUATE_SQL = f"""{_NEAREST},
 sizes AS (SELECT dataset, count(*) FILTER (WHERE is_test)::BIGINT AS test_rows,
                  count(*) FILTER (WHERE NOT is_test)::BIGINT AS train_rows FROM split GROUP BY dataset),

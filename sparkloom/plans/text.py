@@ -50,6 +50,16 @@ SELECT s.path, lines, blank_lines, tokens, coalesce(distinct_words, 0)::BIGINT A
 FROM s LEFT JOIN d USING (path)
 """
 
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+f AS (SELECT word, count(*)::BIGINT AS files FROM c GROUP BY word),
+t AS (SELECT count(DISTINCT path) AS total FROM c),
+s AS (SELECT path, word, n, files, round(n * ln(total / files), 9) AS score
+      FROM c JOIN f USING (word) CROSS JOIN t WHERE files < total),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word COLLATE "binary") AS place FROM s)
+SELECT path, word, n, files, score FROM r WHERE place <= 10
+"""
+
 TOP_WORDS_SQL = f"""
 SELECT word, n, rank::INT AS rank FROM (
   SELECT word, n, rank() OVER (ORDER BY n DESC) AS rank FROM ({WORD_COUNT_SQL}))
@@ -117,6 +127,11 @@ def file_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.file_token_stats(read_table(spark, data_dir, "corpus_lines"))
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words that best set each corpus file apart from the others."""
+    return ops.keywords(word_count_by_file(spark, data_dir), "path", k)
+
+
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The most frequent words, every word tied at rank ``k`` included."""
     return ops.top_words(ops.word_count(read_table(spark, data_dir, "corpus_lines")), k)
@@ -127,10 +142,11 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_words(read_table(spark, data_dir, "corpus_lines"))
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the streaming word count over ``corpus_lines`` until all of it is processed
-    and return the counts table."""
-    base = run_dir(spark, "word_count_stream")
+    and return the counts table. With the same ``folder``, which holds the table and the
+    checkpoint, a later run continues there."""
+    base = folder or run_dir(spark, "word_count_stream")
     query = start_word_count_stream(spark, table_path(data_dir, "corpus_lines"),
                                     f"{base}/counts", f"{base}/checkpoint")
     query.awaitTermination()

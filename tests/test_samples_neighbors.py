@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import math
-
-from pyspark.sql import functions as F
+import re
 
 from sparkloom.operators import neighbors as nn
 from sparkloom.operators import samples as ops
+from sparkloom.operators.facts import with_facts
 from sparkloom.plans import samples as plans
 
 FEATURES = "sample_id long, dataset string, features array<double>"
@@ -79,38 +79,56 @@ def test_four_distances_by_hand(spark):
     assert math.isclose(row["cosine"], 1 - 4 / (1 * math.sqrt(32)), rel_tol=1e-12)
 
 
+def _near(spark, queries, train, k, metrics):
+    q = spark.createDataFrame(queries, "query_id long, dataset string, features array<double>, label int")
+    t = spark.createDataFrame(train, "neighbor_id long, dataset string, features array<double>, neighbor_label int")
+    return nn.nearest_by_blocks(q, t, k, metrics)
+
+
 def test_zero_vector_has_no_cosine_neighbour(spark):
-    pairs = _pairs(spark, [(1, "d", [0.0, 0.0], 0)], [(2, "d", [1.0, 1.0], 0)])
-    assert pairs.first()["cosine"] is None
-    assert nn.nearest(pairs, 5).where(F.col("metric") == "cosine").count() == 0
+    query, train = [(1, "d", [0.0, 0.0], 0)], [(2, "d", [1.0, 1.0], 0)]
+    assert _pairs(spark, query, train).first()["cosine"] is None
+    assert {r["metric"] for r in _near(spark, query, train, 5, nn.V.METRICS).collect()} == {
+        "manhattan", "euclidean", "chebyshev"}
 
 
 def test_ties_break_by_label_and_tied_vote_is_a_hit(spark):
-    train = [(10, "d", [1.0], 1), (11, "d", [-1.0], 0)]
-    pairs = _pairs(spark, [(1, "d", [0.0], 1)], train, ("manhattan",))
-    k1 = nn.nearest(pairs, 1, ("manhattan",), keep=("dataset", "label")).collect()
-    assert [(r["neighbor_label"], r["rank"]) for r in k1] == [(0, 1)]
-    near = nn.nearest(pairs, 1, ("manhattan",), keep=("dataset", "label"))
-    assert nn.classify(nn.votes(near, keep=("dataset", "label")), "label", keep=("dataset",)).first()["hit"] == 0
-    near2 = nn.nearest(pairs, 2, ("manhattan",), keep=("dataset", "label"))
-    cls = nn.classify(nn.votes(near2, keep=("dataset", "label")), "label", keep=("dataset",)).first()
-    assert cls["hit"] == 1 and cls["prediction"] == 0
+    query, train = [(1, "d", [0.0], 1)], [(10, "d", [1.0], 1), (11, "d", [-1.0], 0)]
+    one, two = (_near(spark, query, train, k, ("manhattan",)) for k in (1, 2))
+    assert [(r["neighbor_label"], r["rank"]) for r in one.collect()] == [(0, 1)]
+    result = lambda near: nn.classify(nn.votes(near, keep=("dataset", "label")), "label", keep=("dataset",)).first()
+    assert result(one)["hit"] == 0
+    assert result(two)["hit"] == 1 and result(two)["prediction"] == 0
 
 
 def test_equal_queries_stay_separate(spark):
     train = [(10, "d", [1.0], 1), (11, "d", [-1.0], 0)]
-    pairs = _pairs(spark, [(1, "d", [0.0], 1), (2, "d", [0.0], 1)], train, ("manhattan",))
-    near = nn.nearest(pairs, 2, ("manhattan",)).collect()
+    near = _near(spark, [(1, "d", [0.0], 1), (2, "d", [0.0], 1)], train, 2, ("manhattan",)).collect()
     assert sorted((r["query_id"], r["neighbor_id"]) for r in near) == [(1, 10), (1, 11), (2, 10), (2, 11)]
 
 
 def test_fewer_candidates_than_k_and_other_datasets_ignored(spark):
     train = [(10, "d", [1.0], 1), (11, "e", [0.0], 0)]
-    pairs = _pairs(spark, [(1, "d", [0.0], 1)], train, ("euclidean",))
-    near = nn.nearest(pairs, 5, ("euclidean",)).collect()
+    near = _near(spark, [(1, "d", [0.0], 1)], train, 5, ("euclidean",)).collect()
     assert [(r["neighbor_id"], r["rank"]) for r in near] == [(10, 1)]
 
 
+def test_grid_partitions_follow_cores_not_pairs():
+    assert nn.grid_partitions(3, 8) == 3
+    assert nn.grid_partitions(800, 8) == nn.grid_partitions(800_000, 8)
+
+
+def test_facts_reach_rows_without_a_shuffle_by_their_key(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 90, 'hot', null) as dataset")
+    facts = spark.createDataFrame([("hot", 1), ("cold", 2)], "dataset string, fact int")
+    for most_rows in (10, 0):
+        joined = with_facts(rows, facts, "dataset", most_rows)
+        assert joined.columns == ["dataset", "id", "fact"]
+        assert joined.groupBy("fact").count().orderBy("fact").collect() == [(None, 10), (1, 90)]
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(dataset#\d+, \d+\)", plan)
+
+
 def test_blocked_pairs_equal_brute_force(spark, small_dir):
     split, _ = plans.split_labelled(spark, small_dir)
     queries, train = nn.split_sides(split)

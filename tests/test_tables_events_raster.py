@@ -72,8 +72,9 @@ def test_apply_equals_one_by_one_replay(spark):
     forms = sorted({r for r in con.sql("SELECT change_id, submitted_at, action, id, city_name, population, "
                                        "country_code FROM city_changes").fetchall() if r[0] in accepted},
                    key=lambda r: (r[1], r[0]))
-    top, made = max(rows), 0
-    for _, _, action, cid, name, pop, code in forms:
+    top, made, touched = max(rows), 0, []
+    for change_id, _, action, cid, name, pop, code in forms:
+        hit = action == "create" or cid in rows
         if action == "create":
             made += 1
             rows[top + made] = [top + made, name, int(pop.strip(" \t\n\r\f\v")), code]
@@ -81,8 +82,21 @@ def test_apply_equals_one_by_one_replay(spark):
             rows[cid] = [cid, name, int(pop.strip(" \t\n\r\f\v")), code]
         elif action == "delete":
             rows.pop(cid, None)
+        if hit:
+            cid = top + made if action == "create" else cid
+            touched.append((cid, change_id, *(rows[cid][1:] if cid in rows else [None] * 3)))
     got = sorted(tuple(r) for r in city_plans.apply_city_changes(spark, data_dir).collect())
     assert got == sorted(tuple(v) for v in rows.values())
+    steps = city_plans.city_change_audit(spark, data_dir).orderBy("id", "step").collect()
+    want = sorted(touched, key=lambda t: t[0])
+    assert [(r["id"], r["change_id"], r["city_name"], r["population"], r["country_code"]) for r in steps] == want
+    assert all(b["step"] == (a["step"] + 1 if a["id"] == b["id"] else 1) for a, b in zip(steps, steps[1:]))
+
+
+def test_changes_go_to_the_next_version_of_a_given_table(spark, small_dir, tmp_path):
+    for version in (1, 2):
+        city_plans.apply_city_changes(spark, small_dir, str(tmp_path))
+        assert [n for n, _, done in list_versions(spark, str(tmp_path)) if done] == list(range(1, version + 1))
 
 
 def test_versions_publish_and_read_newest(spark, tmp_path):
