@@ -30,18 +30,18 @@ from pyspark.sql import functions as F
 SEED = 10
 
 
-def _logistic():
-    return LogisticRegression(maxIter=10, regParam=0.0, elasticNetParam=0.0, fitIntercept=False,
+def _logistic(iterations: int = 10):
+    return LogisticRegression(maxIter=iterations, regParam=0.0, elasticNetParam=0.0, fitIntercept=False,
                               family="multinomial")
 
 
-def _tree():
-    return DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=SEED)
+def _tree(depth: int = 5):
+    return DecisionTreeClassifier(impurity="gini", maxDepth=depth, maxBins=32, seed=SEED)
 
 
-def _forest():
-    return RandomForestClassifier(numTrees=5, maxDepth=4, maxBins=32, impurity="gini",
-                                  featureSubsetStrategy="sqrt", seed=SEED)
+def _forest(trees: int = 5, depth: int = 4, seed: int = SEED):
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=32, impurity="gini",
+                                  featureSubsetStrategy="sqrt", seed=seed)
 
 
 def _naive_bayes():
@@ -70,11 +70,12 @@ def vectors(samples: DataFrame) -> DataFrame:
     return samples.withColumn("vec", array_to_vector("features"))
 
 
-def fit(kind: str, train: DataFrame) -> Fitted:
-    """Fit classifier ``kind`` on ``train`` (``features``, ``label``)."""
+def fit(kind: str, train: DataFrame, **settings) -> Fitted:
+    """Fit classifier ``kind`` on ``train`` (``features``, ``label``), with settings such as
+    ``iterations`` (logistic), ``depth`` (tree, forest), ``trees`` and ``seed`` (forest)."""
     labels = sorted(r["label"] for r in train.select("label").distinct().collect())
     data = vectors(with_index(train, labels))
-    est = ESTIMATORS[kind]().setFeaturesCol("vec").setLabelCol("index")
+    est = ESTIMATORS[kind](**settings).setFeaturesCol("vec").setLabelCol("index")
     return Fitted(kind, est.fit(data), labels)
 
 

@@ -32,22 +32,22 @@ def _folder_name(i: int, dataset: str) -> str:
     return f"{i:04d}-{safe}"
 
 
-def train(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> list:
+def train(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None, **settings) -> list:
     """Rows of the report on ``kind``: one per dataset, with the ``folder`` of its saved model.
 
     Where ``folder`` holds no report yet, fits every dataset, saves the models and scores
-    the test parts with the reloaded models.
+    the test parts with the reloaded models. ``settings`` go to the classifier.
     """
     if folder is None:
         tables = fingerprint(spark, table_path(data_dir, "feature_rows"), table_path(data_dir, "target_rows"))
-        folder = f"{output_root(spark)}/models/{tables}/{kind}"
+        folder = f"{output_root(spark)}/models/{tables}/{'-'.join([kind, *[f'{k}={v}' for k, v in sorted(settings.items())]])}"
     if latest_version(spark, folder) is None:
-        report = _fit_all(spark, data_dir, kind, f"{folder}/fit-{uuid.uuid4().hex}")
+        report = _fit_all(spark, data_dir, kind, f"{folder}/fit-{uuid.uuid4().hex}", settings)
         publish_version(spark.createDataFrame(report, f"{REPORT_SCHEMA}, folder string").coalesce(1), folder)
     return sorted(read_latest(spark, folder).collect(), key=lambda r: r["dataset"])
 
 
-def _fit_all(spark: SparkSession, data_dir: str, kind: str, root: str) -> list[tuple]:
+def _fit_all(spark: SparkSession, data_dir: str, kind: str, root: str, settings: dict) -> list[tuple]:
     split, _ = split_labelled(spark, data_dir)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["dataset"]: r for r in split.groupBy("dataset").agg(
@@ -61,7 +61,7 @@ def _fit_all(spark: SparkSession, data_dir: str, kind: str, root: str) -> list[t
         if n_train == 0:
             report.append((dataset, kind, n_train, n_test, 0, None, None))
             continue
-        fitted = ops.fit(kind, train_part)
+        fitted = ops.fit(kind, train_part, **settings)
         saved = ops.save(fitted, f"{root}/{_folder_name(i, dataset)}")
         acc = ops.accuracy(ops.predict(ops.load(kind, saved, spark), test_part)).first()["accuracy"] if n_test else None
         report.append((dataset, kind, n_train, n_test, len(fitted.labels), acc, saved))
@@ -74,23 +74,23 @@ def _saved(spark: SparkSession, data_dir: str, kind: str, folder: str | None = N
     return [(r["dataset"], r["folder"], r["accuracy"]) for r in train(spark, data_dir, kind, folder) if r["folder"]]
 
 
-def _report(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    return spark.createDataFrame([r[:6] for r in train(spark, data_dir, kind, folder)], REPORT_SCHEMA)
+def _report(spark: SparkSession, data_dir: str, kind: str, folder: str | None, settings: dict) -> DataFrame:
+    return spark.createDataFrame([r[:6] for r in train(spark, data_dir, kind, folder, **settings)], REPORT_SCHEMA)
 
 
-def train_logistic_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Multinomial logistic regression (10 iterations, no intercept) per dataset."""
-    return _report(spark, data_dir, "logistic", folder)
+def train_logistic_model(spark: SparkSession, data_dir: str, folder: str | None = None, **settings) -> DataFrame:
+    """Multinomial logistic regression (10 ``iterations``, no intercept) per dataset."""
+    return _report(spark, data_dir, "logistic", folder, settings)
 
 
-def train_tree_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Gini decision tree (depth 5, 32 bins) per dataset."""
-    return _report(spark, data_dir, "tree", folder)
+def train_tree_model(spark: SparkSession, data_dir: str, folder: str | None = None, **settings) -> DataFrame:
+    """Gini decision tree (``depth`` 5, 32 bins) per dataset."""
+    return _report(spark, data_dir, "tree", folder, settings)
 
 
-def train_forest_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Seeded forest of 5 Gini trees (depth 4, square-root feature share) per dataset."""
-    return _report(spark, data_dir, "forest", folder)
+def train_forest_model(spark: SparkSession, data_dir: str, folder: str | None = None, **settings) -> DataFrame:
+    """Seeded forest of 5 Gini ``trees`` (``depth`` 4, square-root feature share) per dataset."""
+    return _report(spark, data_dir, "forest", folder, settings)
 
 
 def train_naive_bayes_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -156,3 +156,14 @@ def test_described_trees_are_well_formed(spark, small_dir):
         assert all(r["left_child"] in ids and r["right_child"] in ids for r in splits)
         assert all(r["feature"] is not None and r["threshold"] is not None for r in splits)
         assert all(r["prediction"] is not None for r in leaves)
+
+
+def test_training_settings_and_folder_are_the_callers(spark, small_dir, tmp_path):
+    from sparkloom.operators import models as model_ops
+    from sparkloom.plans import models as model_plans
+
+    folder = str(tmp_path / "forests")
+    rows = model_plans.train(spark, small_dir, "forest", folder, trees=3, seed=4)
+    assert {len(model_ops.load("forest", r["folder"], spark).model.trees) for r in rows if r["folder"]} == {3}
+    found = {r["dataset"] for r in model_plans.predict_forest(spark, small_dir, folder).select("dataset").distinct().collect()}
+    assert found == {r["dataset"] for r in rows if r["folder"]}
