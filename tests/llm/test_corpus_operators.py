@@ -123,6 +123,16 @@ def test_passages_with_edits(spark):
     assert {r["doc_id"] for r in rows} == {2} and max(r["n_words"] for r in rows) >= 80
 
 
+def test_two_passages_in_one_pair_of_documents(spark):
+    rng = random.Random(21)
+    one, two, three = prose(rng, 60), prose(rng, 60), prose(rng, 120)
+    docs = spark.createDataFrame(
+        [(1, " ".join(one + prose(rng, 60) + two)), (2, " ".join(one + prose(rng, 60) + two)),
+         (3, " ".join(three)), (4, " ".join(three[:60] + prose(rng, 70) + three[60:]))], DOCS)
+    found = sorted((r["doc_id"], r["first_word"], r["n_words"]) for r in passage_chains.repeated_passages(docs).collect())
+    assert found == [(2, 0, 60), (2, 120, 60), (4, 0, 60), (4, 130, 60)]
+
+
 def test_packing(corpus):
     _, docs = corpus
     rows = length_buckets.pack(docs, batch_tokens=500, buckets=4).collect()
