@@ -123,6 +123,19 @@ def test_passages_with_edits(spark):
     assert {r["doc_id"] for r in rows} == {2} and max(r["n_words"] for r in rows) >= 80
 
 
+def test_short_passages_with_many_edits(spark):
+    rng, rows = random.Random(4), []
+    for i in range(200):
+        passage = [f"w{n}" for n in rng.choices(range(5000), k=60)]
+        edited = list(passage)
+        for at in rng.sample(range(60), 9 + i % 4):
+            edited[at] = "changed"
+        rows += [(2 * i, " ".join(prose(rng, 30) + passage + prose(rng, 30))),
+                 (2 * i + 1, " ".join(prose(rng, 50) + edited + prose(rng, 20)))]
+    found = passage_chains.repeated_passages(spark.createDataFrame(rows, DOCS))
+    assert found.where("doc_id = other_id + 1").select("doc_id").distinct().count() >= 195
+
+
 def test_two_passages_in_one_pair_of_documents(spark):
     rng = random.Random(21)
     one, two, three = prose(rng, 60), prose(rng, 60), prose(rng, 120)
