@@ -136,6 +136,16 @@ def test_short_passages_with_many_edits(spark):
     assert found.where("doc_id = other_id + 1").select("doc_id").distinct().count() >= 195
 
 
+def test_passage_whose_parts_stand_in_smaller_documents(spark):
+    rng = random.Random(17)
+    whole = prose(rng, 60)
+    texts = [whole[:30], whole[30:], whole[:34], whole[26:], whole, whole]
+    docs = spark.createDataFrame([(i, " ".join(prose(rng, 40) + t + prose(rng, 40))) for i, t in enumerate(texts)], DOCS)
+    found = {(r["doc_id"], r["other_id"], r["first_word"], r["n_words"])
+             for r in passage_chains.repeated_passages(docs).collect()}
+    assert found == {(5, 4, 40, 60)}
+
+
 def test_two_passages_in_one_pair_of_documents(spark):
     rng = random.Random(21)
     one, two, three = prose(rng, 60), prose(rng, 60), prose(rng, 120)
