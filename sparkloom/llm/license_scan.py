@@ -3,9 +3,8 @@
 Texts and templates are normalised to words without case or punctuation. Where bigrams of a
 template occur in a text, their places say where the notice would begin; the words there are
 compared with the template by the Dice coefficient of the two bigram sets, twice the shared
-ones over the sum of both sizes. Before that, two bounds rule out most candidates: a window
-too short for its template can't reach the coefficient, nor can one with too few shared
-bigrams.
+ones over the sum of both sizes. Before that, a bound rules out most candidates: a window
+with too few of its template's bigrams, wherever they stand in it, can't reach the coefficient.
 """
 
 from __future__ import annotations
@@ -68,13 +67,16 @@ def _find(found: wb.Words, grams: np.ndarray, templates: Templates, least: float
     at = np.repeat(hits, n)
     doc = np.searchsorted(found.first, at, "right") - 1
     begin = np.maximum(at - templates.place[entry], found.first[doc])
-    spots, shared = np.unique(np.stack([doc, templates.owner[entry], begin]), axis=1, return_counts=True)
+    doc, owner, start = np.unique(np.stack([doc, templates.owner[entry], begin]), axis=1)
+    end = np.minimum(start + templates.words[owner], found.first[doc + 1])
+    whole = np.array([len(x) for x in templates.sets])[owner]
+    # Places of each template's bigrams, one template behind the other.
+    places = np.unique(templates.owner[entry] * (len(grams) + 1) + at)
+    shift = owner * (len(grams) + 1)
+    most = np.minimum(np.searchsorted(places, shift + end - 1) - np.searchsorted(places, shift + start), whole)
+    able = 2 * most >= least * (most + whole)
     taken: dict[int, list[tuple]] = {}
-    for (d, t, start), votes in zip(spots.T.tolist(), shared.tolist()):
-        end = min(start + int(templates.words[t]), int(found.first[d + 1]))
-        size, whole = end - start - 1, len(templates.sets[t])
-        if 2 * min(size, whole) < least * (size + whole) or 4 * votes < whole:
-            continue
+    for d, t, start, end, whole in zip(*(x[able].tolist() for x in (doc, owner, start, end, whole))):
         value = dice(np.unique(grams[start: end - 1]), templates.sets[t])
         if value >= least:
             taken.setdefault(d, []).append((value, whole, -start, t, end))

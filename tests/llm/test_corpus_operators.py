@@ -217,6 +217,14 @@ def test_license_notices(spark):
     assert got == {(1, "MIT"), (5, "Apache-2.0")}
 
 
+def test_license_notice_between_comment_words(spark):
+    notice = next(text for name, text in license_scan.NOTICES if name == "MIT" and len(text) > 200).split()
+    rows = [(n, "start " + " ".join(("dnl " if i % n == 0 else "") + w for i, w in enumerate(notice)) + " end of it")
+            for n in range(11, 17)]
+    got = license_scan.license_notices(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(n, "MIT") for n, _ in rows]
+
+
 def test_classifiers_learn_and_score_odd_texts(spark):
     rng = random.Random(9)
     rows = []
