@@ -3,6 +3,24 @@
 Several wordings may share an identifier. Case and punctuation don't matter.
 """
 
+_GNU = """{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public
+    License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any
+    later version."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+
+#: Identifier, kind and version of each GNU licence.
+_GNU_LICENSES = (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+                 ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+                 ("AGPL-3.0", "Affero General", "3"))
+_CC_TERMS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+             ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+             ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+_CC_VERSIONS = (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
+
 NOTICES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
@@ -17,19 +35,19 @@ NOTICES: tuple[tuple[str, str], ...] = (
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
         following conditions: The above copyright notice and this permission notice shall be included in all
         copies or substantial portions of the Software."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version."""),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International
-        License."""),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International
-        License."""),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met: Redistributions of source code must retain the above
-        copyright notice, this list of conditions and the following disclaimer."""),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}.")
+      for name, kind, version in _GNU_LICENSES),
+    *((name, _GNU.format(what, kind, version)) for name, kind, version in _GNU_LICENSES
+      for what in ("This program", "This library")),
+    *((f"CC-{code}-{version}", f"Licensed under CC {code} {version}.")
+      for code, _ in _CC_TERMS for version, _ in _CC_VERSIONS),
+    *((f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {terms} {version} {area} License.")
+      for code, terms in _CC_TERMS for version, area in _CC_VERSIONS),
+    ("CC0-1.0", "This work is licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal dedication."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written permission."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
         is hereby granted, provided that the above copyright notice and this permission notice appear in all
         copies."""),

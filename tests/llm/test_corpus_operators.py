@@ -217,6 +217,30 @@ def test_license_notices(spark):
     assert got == {(1, "MIT"), (5, "Apache-2.0")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+           "later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+           "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+           "with the distribution. ")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission. ")
+    disclaimer = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES"
+    cases = [("GPL-2.0", gnu.format("General", 2)), ("GPL-3.0", gnu.format("General", 3)),
+             ("LGPL-2.1", gnu.format("Lesser General", "2.1").replace("program", "library")),
+             ("LGPL-3.0", gnu.format("Lesser General", 3)), ("AGPL-3.0", gnu.format("Affero General", 3)),
+             ("BSD-2-Clause", bsd + disclaimer), ("BSD-3-Clause", bsd + third + disclaimer),
+             ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+             ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                                 "International License."), *license_scan.NOTICES]
+    docs = spark.createDataFrame([(i, f"Some words before. {text} And some after it.") for i, (_, text) in enumerate(cases)], DOCS)
+    got = sorted((r["doc_id"], r["license"]) for r in license_scan.license_notices(docs).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_license_notice_between_comment_words(spark):
     notice = next(text for name, text in license_scan.NOTICES if name == "MIT" and len(text) > 200).split()
     rows = [(n, "start " + " ".join(("dnl " if i % n == 0 else "") + w for i, w in enumerate(notice)) + " end of it")
