@@ -24,7 +24,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first of all documents that are equal but for white space."""
-    return without_ids(docs, chunk_recipes.exact_copies(docs).where("not kept and doc_id != keep_id"))
+    return chunk_recipes.without_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

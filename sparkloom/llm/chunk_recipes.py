@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkloom.llm.selection import measured
 from sparkloom.session import checkpoint_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -60,3 +61,17 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.join(groups, "recipe").select(
         F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` less its exact copies: one row of each group of equal texts stays, one with the smallest id.
+
+    Rows are told apart by id and text together, so ids may be null or repeated.
+    """
+    marks = measured(exact_copies(docs, id_col, text_col).groupBy(F.col(id_col).alias("copy_id"), "text_sha256")
+                     .agg(F.max("kept").alias("one_stays"), F.count("*").alias("n_rows"))
+                     .where("not one_stays or n_rows > 1")
+                     .select("copy_id", F.col("text_sha256").alias("copy_digest"), "one_stays"))
+    same = F.col(id_col).eqNullSafe(F.col("copy_id")) & (F.sha2(normalised(F.col(text_col)), 256) == F.col("copy_digest"))
+    one_each = docs.join(marks.where("one_stays"), same).dropDuplicates(["copy_id", "copy_digest"]).select(docs.columns)
+    return docs.join(marks, same, "left_anti").unionByName(one_each)

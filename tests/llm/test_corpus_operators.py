@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkloom.llm import (bitsliced_search, bpe, chunk_recipes, language_id, length_buckets, license_scan, ngram_join,
                            passage_chains, quality_rules, toxicity)
 from sparkloom.llm.components import component_labels
@@ -90,6 +91,14 @@ def test_exact_copies(corpus):
     assert "Python" not in chunk_recipes.exact_copies(docs)._jdf.queryExecution().toString()
 
 
+def test_only_copies_are_dropped(spark):
+    rows = [(1, "a b"), (1, "a  b"), (1, "a b"), (2, "a b"), (2, "other"), (3, "c"), (None, "c"), (None, "d"), (None, "d"),
+            (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    left = [(r["doc_id"], " ".join((r["text"] or "").split())) for r in corpus_pipeline.drop_exact_copies(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, "a b"), (2, "other"), (3, "c"), (None, "d"), (4, "")], key=str)
+
+
 def test_repeated_passages_are_found_and_cut(corpus):
     rows, docs = corpus
     texts = dict(rows)
