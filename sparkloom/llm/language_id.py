@@ -4,7 +4,8 @@ A text is a vector of hashed one- to three-character n-gram counts, damped by a
 weighted by inverse document frequency and normalised. Each language has several centroids
 from spherical k-means, since its texts come in kinds (prose, shouting, lists). A text gets
 the language of the centroid of greatest cosine; when even that one is farther away than
-all training texts were by a margin, the text is rejected.
+nearly all training texts were by a margin, the text is rejected. The few n-grams of a short
+text can't come as near, so it may lie farther away.
 """
 
 from __future__ import annotations
@@ -29,15 +30,19 @@ UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 1000
 CENTROIDS = 4
 ROUNDS = 12
-#: A text is rejected below this part of the least cosine seen in training.
-REJECT_MARGIN = 0.25
+#: A text is rejected below this part of the cosine that all but some training texts reach.
+REJECT_MARGIN = 0.5
+#: Per cent of the training texts, junk among them, that don't count for that.
+OUTLIERS = 1
+#: Characters from which on a text is judged by the full limit; below, by the root of its share of them.
+FULL_CHARS = 200
 
 _LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each) with their languages, n-gram weights and the least cosine accepted."""
+    """Centroids (one row each) with their languages, n-gram weights and the cosine nearly all training texts reach."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -104,7 +109,7 @@ def _centroids(idf: np.ndarray):
         vectors = np.concatenate([_weighted(_vectors(codes, bounds), idf)
                                   for _, _, codes, bounds in text_blocks(texts, 1 << 18)])
         found = _cluster(vectors, CENTROIDS)
-        least = float((vectors @ found.T).max(1).min())
+        least = float(np.percentile((vectors @ found.T).max(1), OUTLIERS))
         return pa.table({"lang": [table["lang"][0].as_py()] * len(found), "least": [least] * len(found),
                          "centroid": [c.astype(np.float32).tobytes() for c in found]})
     return run
@@ -142,16 +147,17 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
 
 def nearest(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Language, cosine and acceptance of each text of a column."""
-    best, cosine = np.full(len(column), -1), np.zeros(len(column))
+    best, cosine, part = np.full(len(column), -1), np.zeros(len(column)), np.ones(len(column))
     if len(model.languages):
         for lo, hi, codes, bounds in text_blocks(column, 1 << 18):
             near = _weighted(_vectors(codes, bounds), model.idf) @ model.centroids.T
             best[lo:hi], cosine[lo:hi] = near.argmax(1), near.max(1)
+            part[lo:hi] = np.sqrt(np.minimum(1, np.diff(bounds) / FULL_CHARS))
         best[[not (t and _LETTER.search(t)) for t in column.to_pylist()]] = -1
     known = best >= 0
     cosine = np.where(known, np.clip(cosine, 0, 1), 0.0).astype(float)
     names = np.array([*model.languages, UNKNOWN], object)[best]
-    return names, cosine, known & (cosine >= REJECT_MARGIN * np.append(model.least, 0)[best])
+    return names, cosine, known & (cosine >= REJECT_MARGIN * part * np.append(model.least, 0)[best])
 
 
 def _predictor(shared):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import itertools
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -16,6 +18,7 @@ import corpus_pipeline
 from sparkloom.llm import (bitsliced_search, bpe, chunk_recipes, language_id, length_buckets, license_scan, ngram_join,
                            passage_chains, quality_rules, toxicity)
 from sparkloom.llm.components import component_labels
+from sparkloom.sources.tables import table_path
 
 DOCS = "doc_id long, text string"
 #: Null, empty and blank texts, and words that are few, odd or very many.
@@ -281,6 +284,21 @@ def test_classifiers_learn_and_score_odd_texts(spark):
     assert unknown == {0, 1, 2, 6}
 
 
+def test_texts_of_no_learned_language_are_rejected(spark, sf_dir):
+    table = spark.read.parquet(table_path(sf_dir, "documents"))
+    model, rng = language_id.fit(table), random.Random(6)
+    # Gibberish made up for the test, and a Finnish sentence.
+    strange = ["".join(rng.choices(string.ascii_lowercase, k=300)), " ".join(prose(rng, 60, string.ascii_lowercase)),
+               base64.b64encode(rng.randbytes(300)).decode(),
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+               "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä."]
+    assert language_id.predict(spark.createDataFrame(list(enumerate(strange)), DOCS), model).where("accepted").count() == 0
+    short = table.select("doc_id", F.regexp_extract("text", "^([A-Za-z]+ ){5}", 0).alias("text")).where("text != ''")
+    assert short.count() > 100
+    for texts in (short, table.where("text rlike '[a-z]'")):
+        assert language_id.predict(texts, model).where("not accepted").count() == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for job in (ngram_join.jaccard_components, chunk_recipes.exact_copies, passage_chains.repeated_passages,
