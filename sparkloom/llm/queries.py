@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.llm import (bitsliced_search, bpe, chunk_recipes, language_id, length_buckets, license_scan, ngram_join,
-                           passage_chains, quality_rules, toxicity)
+                           passage_chains, quality_rules, source_mixing, toxicity)
 from sparkloom.llm.labelled import in_fold, labelled_sample
 from sparkloom.sources.tables import table_path
 
@@ -92,3 +92,8 @@ def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share with an earlier document."""
     return passage_chains.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources with target weights."""
+    return source_mixing.mixed_shares(_table(spark, data_dir, "documents"))
