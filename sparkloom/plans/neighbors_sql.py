@@ -176,3 +176,26 @@ KNN_PREDICT_UNLABELED_SQL = _unlabelled_sql()
 
 APPROX_NEAREST_NEIGHBORS_SQL = f"""{_NEAREST}
 SELECT query_id, rank::INT AS rank, neighbor_id, distance FROM nn WHERE metric = 'euclidean'"""
+
+SUSPECT_LABELS_SQL = f"""WITH {CLEAN_LABELLED_CTE},
+p AS (SELECT q.sample_id, q.dataset, q.label, t.sample_id AS neighbor_id, t.label AS neighbor_label,
+             round(list_sum(list_transform(generate_series(1, len(q.features)), lambda i: abs(q.features[i] - t.features[i]))), 9) AS distance
+      FROM labelled q JOIN labelled t ON q.dataset = t.dataset AND q.sample_id <> t.sample_id),
+nn AS (SELECT * FROM p WHERE isfinite(distance)
+       QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY distance, neighbor_label, neighbor_id) <= 5),
+v AS (SELECT sample_id, dataset, label, neighbor_label, count(*)::BIGINT AS votes FROM nn GROUP BY ALL)
+SELECT sample_id, dataset, label, arg_min(neighbor_label, (-votes, neighbor_label)) AS suggestion, max(votes) AS votes,
+       coalesce(sum(votes) FILTER (WHERE neighbor_label = label), 0)::BIGINT AS own_votes
+FROM v GROUP BY ALL HAVING max(votes) > coalesce(sum(votes) FILTER (WHERE neighbor_label = label), 0)"""
+
+KNN_OWN_DISTANCE_SQL = """
+WITH s AS (SELECT *, (('0x' || substr(md5('10:' || tree_id), 1, 8))::UBIGINT % 100) < 30 AS is_test FROM orchard_trees
+           WHERE isfinite(height) AND isfinite(moisture)),
+p AS (SELECT q.tree_id, q.healthy, t.healthy AS vote,
+             round(abs(q.height - t.height) / 10 + abs(q.moisture - t.moisture) / 100
+                   + (q.rootstock IS DISTINCT FROM t.rootstock)::INT + (q.grower IS DISTINCT FROM t.grower)::INT, 9) AS distance,
+             t.tree_id AS other
+      FROM s q JOIN s t ON q.is_test AND NOT t.is_test),
+nn AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY tree_id ORDER BY distance, vote, other) <= 5),
+v AS (SELECT tree_id, healthy, vote, count(*)::BIGINT AS votes FROM nn GROUP BY ALL)
+SELECT tree_id, healthy, arg_min(vote, (-votes, vote)) AS prediction, max(votes) AS votes FROM v GROUP BY ALL"""

@@ -73,6 +73,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("r", T.IntegerType()),
         T.StructField("bits", T.StringType()),
     ]),
+    "orchard_trees": T.StructType([
+        T.StructField("tree_id", T.LongType()),
+        T.StructField("rootstock", T.StringType()),
+        T.StructField("grower", T.StringType()),
+        T.StructField("height", T.DoubleType()),
+        T.StructField("moisture", T.DoubleType()),
+        T.StructField("healthy", T.IntegerType()),
+    ]),
 }
 
 

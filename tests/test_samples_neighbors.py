@@ -82,7 +82,7 @@ def test_four_distances_by_hand(spark):
 def _near(spark, queries, train, k, metrics):
     q = spark.createDataFrame(queries, "query_id long, dataset string, features array<double>, label int")
     t = spark.createDataFrame(train, "neighbor_id long, dataset string, features array<double>, neighbor_label int")
-    return nn.nearest_by_blocks(q, t, k, metrics)
+    return nn.nearest(q, t, k, metrics)
 
 
 def test_zero_vector_has_no_cosine_neighbour(spark):
