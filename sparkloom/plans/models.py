@@ -2,29 +2,32 @@
 predict, describe, and compare with k-nearest neighbours.
 
 Training a kind of model saves one model per dataset and a report that says where each
-lies, in a folder named by the caller or else by the content of the sample tables. The
-prediction and description jobs load from there, in later sessions too, and train first
-where there is nothing yet. Changed tables lead to another folder.
+lies. In a folder named by the caller it always fits anew and publishes the next version of
+the report; without one, the folder is named for the content of the sample tables and the
+settings, and what lies there is used again. The prediction and description jobs load the
+newest models from a folder, in later sessions too, and train first where there are none.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkloom.functions.split import is_test
 from sparkloom.operators import models as ops
 from sparkloom.plans.neighbors import knn_evaluate
-from sparkloom.plans.samples import sample_tables, split_labelled
-from sparkloom.session import output_root
-from sparkloom.sources.tables import table_path
+from sparkloom.plans.samples import SEED, TEST_PERCENT, sample_tables, split_labelled
+from sparkloom.session import checkpoint_dir, output_root
+from sparkloom.sources.tables import read_table, table_path
 from sparkloom.sources.versions import fingerprint, latest_version, publish_version, read_latest
 
 REPORT_SCHEMA = ("dataset string, model string, train_rows bigint, test_rows bigint, classes bigint, "
                  "accuracy double")
-NB_SCHEMA = "dataset string, label int, prior double, weights array<double>, test_accuracy double"
+ORCHARD_SCHEMA = "model string, train_rows bigint, test_rows bigint, accuracy double"
 
 
 def _folder_name(i: int, dataset: str) -> str:
@@ -32,23 +35,26 @@ def _folder_name(i: int, dataset: str) -> str:
     return f"{i:04d}-{safe}"
 
 
-def train(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None, **settings) -> list:
+def _default_folder(spark: SparkSession, data_dir: str, kind: str, settings: dict, *tables: str) -> str:
+    content = fingerprint(spark, *[table_path(data_dir, t) for t in tables])
+    return f"{output_root(spark)}/models/{content}/{'-'.join([kind, *[f'{k}={v}' for k, v in sorted(settings.items())]])}"
+
+
+def train(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None, seed: int = SEED, **settings) -> list:
     """Rows of the report on ``kind``: one per dataset, with the ``folder`` of its saved model.
 
-    Where ``folder`` holds no report yet, fits every dataset, saves the models and scores
-    the test parts with the reloaded models. ``settings`` go to the classifier.
+    Fits every dataset on the training part of the split with this ``seed``, saves the models
+    and scores the test parts with the reloaded models. ``settings`` go to the classifier.
     """
-    if folder is None:
-        tables = fingerprint(spark, table_path(data_dir, "feature_rows"), table_path(data_dir, "target_rows"))
-        folder = f"{output_root(spark)}/models/{tables}/{'-'.join([kind, *[f'{k}={v}' for k, v in sorted(settings.items())]])}"
-    if latest_version(spark, folder) is None:
-        report = _fit_all(spark, data_dir, kind, f"{folder}/fit-{uuid.uuid4().hex}", settings)
-        publish_version(spark.createDataFrame(report, f"{REPORT_SCHEMA}, folder string").coalesce(1), folder)
-    return sorted(read_latest(spark, folder).collect(), key=lambda r: r["dataset"])
+    root = folder or _default_folder(spark, data_dir, kind, {"split": seed, **settings}, "feature_rows", "target_rows")
+    if folder or latest_version(spark, root) is None:
+        report = _fit_all(spark, data_dir, kind, f"{root}/fit-{uuid.uuid4().hex}", seed, settings)
+        publish_version(spark.createDataFrame(report, f"{REPORT_SCHEMA}, folder string").coalesce(1), root)
+    return sorted(read_latest(spark, root).collect(), key=lambda r: r["dataset"])
 
 
-def _fit_all(spark: SparkSession, data_dir: str, kind: str, root: str, settings: dict) -> list[tuple]:
-    split, _ = split_labelled(spark, data_dir)
+def _fit_all(spark: SparkSession, data_dir: str, kind: str, root: str, seed: int, settings: dict) -> list[tuple]:
+    split, _ = split_labelled(spark, data_dir, seed=seed)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["dataset"]: r for r in split.groupBy("dataset").agg(
         F.count(F.when(~F.col("is_test"), 1)).alias("train_rows"),
@@ -71,7 +77,9 @@ def _fit_all(spark: SparkSession, data_dir: str, kind: str, root: str, settings:
 
 def _saved(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> list[tuple]:
     """``(dataset, folder, accuracy)`` of the models of a kind."""
-    return [(r["dataset"], r["folder"], r["accuracy"]) for r in train(spark, data_dir, kind, folder) if r["folder"]]
+    there = folder and latest_version(spark, folder)
+    rows = read_latest(spark, folder).collect() if there else train(spark, data_dir, kind, folder)
+    return sorted((r["dataset"], r["folder"], r["accuracy"]) for r in rows if r["folder"])
 
 
 def _report(spark: SparkSession, data_dir: str, kind: str, folder: str | None, settings: dict) -> DataFrame:
@@ -93,13 +101,18 @@ def train_forest_model(spark: SparkSession, data_dir: str, folder: str | None =
     return _report(spark, data_dir, "forest", folder, settings)
 
 
-def train_naive_bayes_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Multinomial naive Bayes with add-one smoothing per dataset: its log priors and
-    log feature weights per class, and the dataset's hold-out accuracy."""
-    rows = [(dataset, label, prior, weights, accuracy)
-            for dataset, saved, accuracy in _saved(spark, data_dir, "naive_bayes", folder)
-            for label, prior, weights in ops.naive_bayes_parameters(ops.load("naive_bayes", saved, spark))]
-    return spark.createDataFrame(rows, NB_SCHEMA)
+def train_naive_bayes_model(spark: SparkSession, data_dir: str, folder: str | None = None, seed: int = SEED) -> DataFrame:
+    """Multinomial naive Bayes with add-one smoothing for all datasets at once: log priors and
+    log feature weights per class, and each dataset's hold-out accuracy. This table is the saved model."""
+    root = folder or _default_folder(spark, data_dir, "naive_bayes", {"split": seed}, "feature_rows", "target_rows")
+    if folder or latest_version(spark, root) is None:
+        split, _ = split_labelled(spark, data_dir, materialize=True, seed=seed)
+        parameters = ops.fit_naive_bayes(split.where("not is_test")).checkpoint()
+        right = (F.col("prediction") == F.col("label")).cast("double")
+        scores = (ops.predict_naive_bayes(parameters, split.where("is_test")).groupBy("dataset")
+                  .agg(F.avg(right).alias("test_accuracy")))
+        publish_version(parameters.join(scores, "dataset", "left").coalesce(1), root)
+    return read_latest(spark, root)
 
 
 def _predict(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
@@ -133,32 +146,79 @@ def predict_forest(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def predict_naive_bayes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Class of every clean sample from its dataset's saved naive Bayes model."""
-    return _predict(spark, data_dir, "naive_bayes", folder)
+    """Class of every clean sample from the saved naive Bayes model of its dataset."""
+    there = folder and latest_version(spark, folder)
+    parameters = read_latest(spark, folder) if there else train_naive_bayes_model(spark, data_dir, folder)
+    found = ops.predict_naive_bayes(parameters.drop("test_accuracy"), sample_tables(spark, data_dir).features)
+    return found.where("prediction is not null").select("sample_id", "dataset", "prediction")
+
+
+ORCHARD_NUMBERS, ORCHARD_CATEGORIES = ["height", "moisture"], ["rootstock", "grower"]
+
+
+def _train_orchard(spark: SparkSession, data_dir: str, folder: str | None, seed: int = SEED) -> list:
+    """``model, train_rows, test_rows, accuracy, folder`` of a tree and a forest on the orchard trees."""
+    root = folder or _default_folder(spark, data_dir, "orchard", {"split": seed}, "orchard_trees")
+    if folder or latest_version(spark, root) is None:
+        checkpoint_dir(spark)
+        known = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+        trees = (read_table(spark, data_dir, "orchard_trees").where(known("height") & known("moisture"))
+                 .withColumnRenamed("healthy", "label").withColumn("is_test", is_test("tree_id", seed, TEST_PERCENT)).checkpoint())
+        train_part, test_part = trees.where("not is_test"), trees.where("is_test")
+        fitted_in, sizes, report = f"{root}/fit-{uuid.uuid4().hex}", (train_part.count(), test_part.count()), []
+        for kind in ("tree", "forest") if sizes[0] else ():
+            saved = ops.save(ops.fit(kind, train_part, ORCHARD_NUMBERS, ORCHARD_CATEGORIES), f"{fitted_in}/{kind}")
+            accuracy = ops.accuracy(ops.predict(ops.load(kind, saved, spark, mixed=True), test_part)).first()["accuracy"]
+            report.append((kind, *sizes, accuracy, saved))
+        publish_version(spark.createDataFrame(report, f"{ORCHARD_SCHEMA}, folder string").coalesce(1), root)
+    return read_latest(spark, root).collect()
+
+
+def train_categorical_trees(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A decision tree and a forest of the orchard trees' health, from numbers and unordered text
+    categories; both are saved and scored on the held-out part."""
+    return spark.createDataFrame([r[:4] for r in _train_orchard(spark, data_dir, folder)], ORCHARD_SCHEMA)
 
 
 def describe_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split and leaf nodes of the saved decision trees and forests, one row per node."""
-    parts = []
-    for kind in ("tree", "forest"):
-        for dataset, saved, _ in _saved(spark, data_dir, kind):
-            parts.append(ops.tree_nodes(spark, kind, saved).select(
-                F.lit(kind).alias("model"), F.lit(dataset).alias("dataset"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    saved = [(kind, dataset, folder, False) for kind in ("tree", "forest") for dataset, folder, _ in _saved(spark, data_dir, kind)]
+    saved += [(r["model"], "orchard", r["folder"], True) for r in _train_orchard(spark, data_dir, None)]
+    parts = [ops.tree_nodes(spark, kind, folder, mixed).select(F.lit(kind).alias("model"), F.lit(dataset).alias("dataset"), "*")
+             for kind, dataset, folder, mixed in saved]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _naive_bayes_report(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    sizes = split_labelled(spark, data_dir, seed=seed)[0].groupBy("dataset").agg(
+        F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if("is_test").alias("test_rows"))
+    accuracy = train_naive_bayes_model(spark, data_dir, seed=seed).groupBy("dataset").agg(F.max("test_accuracy").alias("accuracy"))
+    return sizes.join(accuracy, "dataset", "left").select("dataset", F.lit("naive_bayes").alias("model"), "train_rows", "test_rows", "accuracy")
+
+
+def _holdout_report(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """``dataset, model, train_rows, test_rows, accuracy`` of the four trained classifiers under one split."""
+    rows = [(r["dataset"], kind, r["train_rows"], r["test_rows"], r["accuracy"])
+            for kind in ("logistic", "tree", "forest") for r in train(spark, data_dir, kind, seed=seed)]
+    found = spark.createDataFrame(rows, "dataset string, model string, train_rows bigint, test_rows bigint, accuracy double")
+    return found.unionByName(_naive_bayes_report(spark, data_dir, seed))
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of every classifier on every dataset, one split for all."""
-    rows = []
-    for kind in ("logistic", "tree", "forest", "naive_bayes"):
-        rows += [(r[0], kind, r[3], r[5]) for r in train(spark, data_dir, kind)]
-    models = spark.createDataFrame(rows, "dataset string, model string, test_rows bigint, accuracy double")
     knn = (knn_evaluate(spark, data_dir).where(F.col("metric") == "manhattan")
            .select("dataset", F.lit("knn").alias("model"), "test_rows", "accuracy"))
-    return models.unionByName(knn)
+    return _holdout_report(spark, data_dir, SEED).drop("train_rows").unionByName(knn)
+
+
+def repeat_holdout(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (10, 11, 12)) -> DataFrame:
+    """Accuracy of four classifiers under several splits, with its mean and spread per dataset and
+    model: a difference between two models that is smaller than their spreads may be chance."""
+    runs = reduce(DataFrame.unionByName, [_holdout_report(spark, data_dir, s).withColumn("seed", F.lit(s)) for s in sorted(set(seeds))])
+    of_model = Window.partitionBy("dataset", "model")
+    return runs.select("dataset", "model", "seed", "train_rows", "test_rows", "accuracy",
+                       F.avg("accuracy").over(of_model).alias("mean_accuracy"),
+                       (F.max("accuracy").over(of_model) - F.min("accuracy").over(of_model)).alias("spread"))
 
 
 # DuckDB checks for naive Bayes, from its closed form: prior ln((n_c + 1) / (N + C)),

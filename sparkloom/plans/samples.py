@@ -23,8 +23,9 @@ def sample_tables(spark: SparkSession, data_dir: str) -> ops.CleanSamples:
                              read_table(spark, data_dir, "target_rows"))
 
 
-def split_labelled(spark: SparkSession, data_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Clean labelled samples with ``is_test``, and the dataset widths.
+def split_labelled(spark: SparkSession, data_dir: str, materialize: bool = False,
+                   seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """Clean labelled samples with ``is_test`` under the split's ``seed``, and the dataset widths.
 
     With ``materialize``, the split is checkpointed to the session's shared checkpoint
     folder first: jobs that read it several times (block planning, both sides of the
@@ -32,7 +33,7 @@ def split_labelled(spark: SparkSession, data_dir: str, materialize: bool = False
     cleaning shuffles, and a lost executor does not send them back to the raw tables.
     """
     clean = sample_tables(spark, data_dir)
-    split = ops.split_samples(clean.labelled, seed=SEED, test_percent=TEST_PERCENT)
+    split = ops.split_samples(clean.labelled, seed=seed, test_percent=TEST_PERCENT)
     if materialize:
         checkpoint_dir(spark)
         split = split.checkpoint(eager=True)

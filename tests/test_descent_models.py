@@ -101,9 +101,8 @@ def test_jobs_on_the_fit_agree_with_it(spark, small_dir, monkeypatch):
 def test_label_values_survive_index_mapping(spark):
     train = spark.createDataFrame([(1, "d", [9.0, 0.0], 1), (2, "d", [0.0, 9.0], 5)],
                                   "sample_id long, dataset string, features array<double>, label int")
-    fitted = mops.fit("naive_bayes", train)
-    got = {r["sample_id"]: r["prediction"] for r in mops.predict(fitted, train).collect()}
-    assert got == {1: 1, 2: 5}
+    for found in (mops.predict(mops.fit("tree", train), train), mops.predict_naive_bayes(mops.fit_naive_bayes(train), train)):
+        assert {r["sample_id"]: r["prediction"] for r in found.collect()} == {1: 1, 2: 5}
 
 
 def test_models_learn(spark, sf_dir):
@@ -154,7 +153,7 @@ def test_described_trees_are_well_formed(spark, small_dir):
         splits = [r for r in rows if not r["is_leaf"]]
         assert len(ids) == len(rows) and len(leaves) == len(splits) + 1
         assert all(r["left_child"] in ids and r["right_child"] in ids for r in splits)
-        assert all(r["feature"] is not None and r["threshold"] is not None for r in splits)
+        assert all(r["feature"] is not None and (r["threshold"] is None) != (r["left_categories"] is None) for r in splits)
         assert all(r["prediction"] is not None for r in leaves)
 
 
@@ -167,3 +166,51 @@ def test_training_settings_and_folder_are_the_callers(spark, small_dir, tmp_path
     assert {len(model_ops.load("forest", r["folder"], spark).model.trees) for r in rows if r["folder"]} == {3}
     found = {r["dataset"] for r in model_plans.predict_forest(spark, small_dir, folder).select("dataset").distinct().collect()}
     assert found == {r["dataset"] for r in rows if r["folder"]}
+
+
+def test_training_into_a_used_folder_gives_the_new_result(spark, small_dir, sf_dir, tmp_path, monkeypatch):
+    folder = str(tmp_path / "trees")
+    first = mplans.train(spark, small_dir, "tree", folder)
+    again = mplans.train(spark, sf_dir, "tree", folder, depth=2)
+    assert [r["train_rows"] for r in again] > [r["train_rows"] for r in first]
+    assert mops.load("tree", again[0]["folder"], spark).model.depth <= 2
+    bayes = str(tmp_path / "bayes")
+    small = mplans.train_naive_bayes_model(spark, small_dir, bayes).collect()
+    assert sorted(mplans.train_naive_bayes_model(spark, sf_dir, bayes).collect()) != sorted(small)
+    monkeypatch.setattr(plans, "STEPS", 20)
+    descent = str(tmp_path / "descent")
+    one, two = (plans.fit_logistic_descent(spark, d, descent).where("step = 20").first()["weights"] for d in (small_dir, sf_dir))
+    assert one != two
+
+
+def test_trees_split_on_sets_of_categories(spark, tmp_path):
+    # Healthy are the trees of growers without order in the alphabet, and those without a grower.
+    growers, healthy = ["ann", "bob", "cy", "dee", None, "eve"], {"ann", "dee", None}
+    rows = [(i, growers[i % 6], float(i % 5), int(growers[i % 6] in healthy)) for i in range(300)]
+    train = spark.createDataFrame(rows, "id long, grower string, height double, label int")
+    fitted = mops.fit("tree", train, ["height"], ["grower"], depth=1)
+    folder = mops.save(fitted, str(tmp_path / "tree"))
+    loaded = mops.load("tree", folder, spark, mixed=True)
+    assert mops.accuracy(mops.predict(loaded, train)).first()["accuracy"] == 1
+    split = mops.tree_nodes(spark, "tree", folder, mixed=True).where("not is_leaf").first()
+    assert split["feature"] == 1 and split["threshold"] is None
+    assert set(split["left_categories"]) - {"(other)"} in ({"ann", "dee", None}, {"bob", "cy", "eve"})
+    unseen = spark.createDataFrame([(1, "zoe", 2.0, 0)], train.schema)
+    assert mops.predict(loaded, unseen).first()["prediction"] in (0, 1)
+
+
+def test_categories_help_on_the_orchard(spark, sf_dir, tmp_path):
+    got = {r["model"]: r for r in mplans.train_categorical_trees(spark, sf_dir, str(tmp_path / "orchard")).collect()}
+    test_rows = mplans.read_table(spark, sf_dir, "orchard_trees").where(mplans.is_test("tree_id")).where("height > 0 and moisture > 0")
+    majority = test_rows.agg(F.greatest(F.avg("healthy"), 1 - F.avg("healthy"))).first()[0]
+    assert set(got) == {"tree", "forest"} and all(r["accuracy"] > majority for r in got.values())
+
+
+def test_repeated_holdout(spark, small_dir):
+    rows = mplans.repeat_holdout(spark, small_dir, (11, 10)).collect()
+    assert len(rows) == 24
+    for r in rows:
+        same = [x["accuracy"] for x in rows if (x["dataset"], x["model"]) == (r["dataset"], r["model"])]
+        assert np.isclose(r["mean_accuracy"], np.mean(same)) and np.isclose(r["spread"], max(same) - min(same))
+    compared = {(r["dataset"], r["model"]): r["accuracy"] for r in mplans.compare_classifiers(spark, small_dir).collect()}
+    assert all(compared[r["dataset"], r["model"]] == r["accuracy"] for r in rows if r["seed"] == 10) and len(compared) == 15
