@@ -3,8 +3,8 @@
 Lines are read as a file stream and tokenized per micro-batch. A streaming
 aggregation (``groupBy(word).count()``, kept in Spark's checkpointed state store)
 emits, in update mode, the new totals of the words seen in each batch.
-``foreachBatch`` replaces those words' rows in the counts table and publishes the
-result as the next table version.
+``foreachBatch`` replaces those words' rows in the counts table, which lies in hash
+buckets of words: the next table version rewrites only the buckets of the batch's words.
 
 Replacing totals (rather than adding batch counts) makes a batch that is run again
 after a failure harmless. Such a batch is read in full, so that its state is committed.
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.operators.text import words
+from sparkloom.sources.buckets import BucketTable
 from sparkloom.sources.tables import stream_table
-from sparkloom.sources.versions import latest_version, publish_version, read_latest
 
 COUNTS_SCHEMA = "word string, n bigint"
 
@@ -32,14 +32,10 @@ def start_word_count_stream(spark: SparkSession, source: str, table_root: str, c
     totals = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        if latest_version(spark, table_root):
-            current = read_latest(spark, table_root, COUNTS_SCHEMA)
-        else:
-            current = spark.createDataFrame([], COUNTS_SCHEMA)
         changed = batch.select("word", "n").persist()
         try:
-            merged = current.join(changed.select("word"), "word", "left_anti").unionByName(changed)
-            publish_version(merged, table_root)
+            BucketTable(spark, table_root, "word", COUNTS_SCHEMA).update(
+                changed, lambda held, new: held.join(new.select("word"), "word", "left_anti").unionByName(new))
         finally:
             changed.unpersist()
 
@@ -51,6 +47,4 @@ def start_word_count_stream(spark: SparkSession, source: str, table_root: str, c
 
 def counts_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest committed counts table (empty before the first batch)."""
-    if latest_version(spark, table_root) is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return read_latest(spark, table_root, COUNTS_SCHEMA)
+    return BucketTable(spark, table_root, "word", COUNTS_SCHEMA).read()

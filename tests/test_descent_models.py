@@ -71,6 +71,13 @@ def test_descent_matches_replay(spark, small_dir, monkeypatch):
                 assert got.batch_rows[:-1] == sizes and got.batch_rows[-1] == 0
 
 
+def test_blocks_stay_bounded_in_one_partition(spark, monkeypatch):
+    monkeypatch.setattr(ops, "BLOCK_ROWS", 100)
+    data = spark.range(1050).select(F.array(F.col("id").cast("double")).alias("x"), F.lit(1.0).alias("y"), F.lit(None).cast("array<int>").alias("ts"))
+    sizes = [len(x) for x, *_ in ops.array_blocks(data.coalesce(1), 1, 5).collect()]
+    assert sizes == [100] * 10 + [50]
+
+
 def test_all_steps_run(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0], 1), (2, [3.0, 0.0], 0), (3, [0.5, 0.5], 1)], SAMPLES)
     r = ops.fit(df, 2, steps=100)
