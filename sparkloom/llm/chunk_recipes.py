@@ -66,12 +66,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` less its exact copies: one row of each group of equal texts stays, one with the smallest id.
 
-    Rows are told apart by id and text together, so ids may be null or repeated.
+    Rows are told apart by id and text together, so ids may be null or repeated. Other
+    columns may have any names.
     """
-    marks = measured(exact_copies(docs, id_col, text_col).groupBy(F.col(id_col).alias("copy_id"), "text_sha256")
-                     .agg(F.max("kept").alias("one_stays"), F.count("*").alias("n_rows"))
-                     .where("not one_stays or n_rows > 1")
-                     .select("copy_id", F.col("text_sha256").alias("copy_digest"), "one_stays"))
-    same = F.col(id_col).eqNullSafe(F.col("copy_id")) & (F.sha2(normalised(F.col(text_col)), 256) == F.col("copy_digest"))
-    one_each = docs.join(marks.where("one_stays"), same).dropDuplicates(["copy_id", "copy_digest"]).select(docs.columns)
+    id_name, digest, stays = (name + "_" * sum(map(len, docs.columns)) for name in ("copy_id", "copy_digest", "one_stays"))
+    marks = measured(exact_copies(docs, id_col, text_col).groupBy(F.col(id_col).alias(id_name), F.col("text_sha256").alias(digest))
+                     .agg(F.max("kept").alias(stays), F.count("*").alias("n_rows"))
+                     .where(~F.col(stays) | (F.col("n_rows") > 1)).drop("n_rows"))
+    same = F.col(id_col).eqNullSafe(F.col(id_name)) & (F.sha2(normalised(F.col(text_col)), 256) == F.col(digest))
+    one_each = docs.join(marks.where(stays), same).dropDuplicates([id_name, digest]).select(docs.columns)
     return docs.join(marks, same, "left_anti").unionByName(one_each)

@@ -37,7 +37,12 @@ OUTLIERS = 1
 #: Characters from which on a text is judged by the full limit; below, by the root of its share of them.
 FULL_CHARS = 200
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LIKE_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; signs like a raised two or a half, which the pattern also finds, are none."""
+    return any(m[0].isalpha() for m in _LIKE_LETTER.finditer(text or ""))
 
 
 @dataclass
@@ -153,7 +158,7 @@ def nearest(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndar
             near = _weighted(_vectors(codes, bounds), model.idf) @ model.centroids.T
             best[lo:hi], cosine[lo:hi] = near.argmax(1), near.max(1)
             part[lo:hi] = np.sqrt(np.minimum(1, np.diff(bounds) / FULL_CHARS))
-        best[[not (t and _LETTER.search(t)) for t in column.to_pylist()]] = -1
+        best[[not has_letter(t) for t in column.to_pylist()]] = -1
     known = best >= 0
     cosine = np.where(known, np.clip(cosine, 0, 1), 0.0).astype(float)
     names = np.array([*model.languages, UNKNOWN], object)[best]

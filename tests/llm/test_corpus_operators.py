@@ -102,6 +102,18 @@ def test_only_copies_are_dropped(spark):
     assert sorted(left, key=str) == sorted([(1, "a b"), (2, "other"), (3, "c"), (None, "d"), (4, "")], key=str)
 
 
+def test_copies_go_whatever_the_columns_are_called(spark):
+    docs = spark.createDataFrame([(1, "a", 5, "x", True, 1), (2, "a", 6, "y", False, 2), (2, "b", 7, "z", None, 3)],
+                                 DOCS + ", copy_id int, copy_digest string, one_stays boolean, kept int")
+    left = chunk_recipes.without_copies(docs)
+    assert left.columns == docs.columns and sorted(r["copy_id"] for r in left.collect()) == [5, 7]
+
+
+def test_signs_are_no_letters():
+    assert not any(map(language_id.has_letter, [None, "", "² ½ ①", "12 _ !?"]))
+    assert all(map(language_id.has_letter, ["² a", "漢", "é", "ª"]))
+
+
 def test_repeated_passages_are_found_and_cut(corpus):
     rows, docs = corpus
     texts = dict(rows)
