@@ -69,6 +69,7 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows are told apart by id and text together, so ids may be null or repeated. Other
     columns may have any names.
     """
+    # Names longer than all of the documents' columns together can't clash with one.
     id_name, digest, stays = (name + "_" * sum(map(len, docs.columns)) for name in ("copy_id", "copy_digest", "one_stays"))
     marks = measured(exact_copies(docs, id_col, text_col).groupBy(F.col(id_col).alias(id_name), F.col("text_sha256").alias(digest))
                      .agg(F.max("kept").alias(stays), F.count("*").alias("n_rows"))
