@@ -1,10 +1,11 @@
-"""Raster jobs over ``raster_rows``: pixels, Yokoi labels, histograms, label drawings."""
+"""Raster jobs over ``raster_rows``: pixels, Yokoi labels, histograms, drawings, regions, skeletons."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkloom.operators import raster as ops
+from sparkloom.operators import shapes
 from sparkloom.session import run_dir
 from sparkloom.sources.tables import read_table
 
@@ -36,6 +37,16 @@ def yokoi_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def image_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate connected shapes of every image, with size and bounding box."""
+    return shapes.regions(read_table(spark, data_dir, "raster_rows"))
+
+
+def thin_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of every image's skeleton: thin lines that keep each shape and hole."""
+    return shapes.thin(read_table(spark, data_dir, "raster_rows"))
+
+
 # DuckDB checks.
 RASTER_PIXELS_SQL = """
 SELECT DISTINCT image_id, r, (c - 1)::INT AS c
