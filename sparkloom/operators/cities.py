@@ -11,7 +11,7 @@ holds many cities never concentrates work in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.functions.numbers import DIGITS_PATTERN, strict_long
@@ -177,13 +177,16 @@ def by_country(cities: DataFrame, countries: DataFrame) -> DataFrame:
                 (-F.max("largest")["id"]).alias("largest_id")))
 
 
+def row_text() -> Column:
+    """A city's ``id name population code`` in lower case; a NULL field is empty text."""
+    return F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CITY_COLUMNS]))
+
+
 def search(cities: DataFrame, text: str) -> DataFrame:
-    """Cities whose ``id name population code`` text contains every search word,
-    ignoring case (a NULL field counts as empty text)."""
-    row_text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CITY_COLUMNS]))
+    """Cities whose row text contains every search word, ignoring case."""
     cond = F.lit(True)
     for word in text.split():
-        cond = cond & row_text.contains(F.lit(word.lower()))
+        cond = cond & row_text().contains(F.lit(word.lower()))
     return cities.where(cond)
 
 
@@ -197,3 +200,57 @@ def unknown_country(cities: DataFrame, countries: DataFrame) -> DataFrame:
     return (unknown.join(fixed, F.upper(strip_blanks(unknown["country_code"])) == fixed["_f"], "left")
             .select("id", "city_name", "country_code",
                     F.coalesce(F.col("fixable"), F.lit(False)).alias("fixable")))
+
+
+def repair(cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every city with blanks around its name removed and a fixable country code mended.
+
+    Adds ``repaired`` and ``fault``, the first rule that the city still breaks:
+    ``missing_name``, ``bad_population`` (missing or negative) or ``unknown_country``. A code
+    is fixable if it is an allowed one but for case and blanks at its ends. Repairing again
+    changes nothing.
+    """
+    codes = countries.select("country_code").distinct()
+    known, mended = codes.select(F.col("country_code").alias("_known")), codes.select(F.col("country_code").alias("_mended"))
+    name = strip_blanks("city_name")
+    joined = (cities.join(known, F.col("country_code") == F.col("_known"), "left")
+              .join(mended, F.upper(strip_blanks("country_code")) == F.col("_mended"), "left"))
+    code = F.coalesce("_known", "_mended", "country_code")
+    return joined.select(
+        "id", name.alias("city_name"), "population", code.alias("country_code"),
+        (~name.eqNullSafe(F.col("city_name")) | ~code.eqNullSafe(F.col("country_code"))).alias("repaired"),
+        F.when(F.coalesce(F.length(name) == 0, F.lit(True)), "missing_name")
+        .when(F.coalesce(F.col("population") < 0, F.lit(True)), "bad_population")
+        .when(F.coalesce("_known", "_mended").isNull(), "unknown_country").alias("fault"))
+
+
+def find_existing(cities: DataFrame, validated: DataFrame) -> DataFrame:
+    """For every accepted create, the stored cities that it may repeat.
+
+    Returns ``change_id, city_name, country_code, matches, match_id, edits``. A stored city
+    matches if its code is the same and its name, without blanks at the ends and in lower
+    case, is at most one edit away (a character inserted, deleted or replaced).
+
+    Two such names become equal when at most one character is deleted from each, so names
+    meet by an equality join on these shortened forms, and the edits are then counted. Equal
+    names are grouped first: a name that very many cities or forms share is one row.
+    """
+    def shortened(name: str) -> Column:
+        n = F.length(name)
+        cut = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(
+            F.substring(F.col(name), F.lit(1), i - 1), F.substring(F.col(name), i + 1, n)))
+        return F.explode(F.array_distinct(F.array_append(cut, F.col(name)))).alias("short")
+
+    plain = F.lower(strip_blanks("city_name"))
+    forms = validated.where(F.col("accepted") & (F.col("action") == "create")).withColumn("form", plain)
+    stored = (cities.select("id", "country_code", plain.alias("name")).where(F.length("name") > 0)
+              .groupBy("country_code", "name").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")))
+    asked = forms.select("country_code", "form").distinct()
+    edits = F.levenshtein("form", "name")
+    found = (asked.select("*", shortened("form")).join(stored.select("*", shortened("name")), ["country_code", "short"])
+             .select("country_code", "form", "name", "n", "id").distinct()
+             .withColumn("edits", edits).where("edits <= 1")
+             .groupBy("country_code", "form").agg(F.sum("n").alias("matches"), F.min(F.struct("edits", "id")).alias("best")))
+    return forms.join(found, ["country_code", "form"], "left").select(
+        "change_id", "city_name", "country_code", F.coalesce("matches", F.lit(0)).alias("matches"),
+        F.col("best.id").alias("match_id"), F.col("best.edits").alias("edits"))

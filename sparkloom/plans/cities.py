@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkloom.operators import cities as ops
-from sparkloom.operators.ordering import number_rows, page
-from sparkloom.session import checkpoint_dir, run_dir
-from sparkloom.sources.tables import SCHEMAS, read_table
+from sparkloom.operators.city_search import build_index, search_index
+from sparkloom.operators.ordering import deep_page, number_rows, page
+from sparkloom.session import checkpoint_dir, output_root, run_dir
+from sparkloom.sources.tables import SCHEMAS, read_table, table_path
 from sparkloom.sources.text import write_rows
-from sparkloom.sources.versions import publish_version, read_latest
+from sparkloom.sources.versions import fingerprint, latest_version, publish_version, read_latest
 
 SEARCH_TEXT = "new qv"
 PAGE_NO, PAGE_SIZE = 3, 10
@@ -58,6 +59,15 @@ def search_cities(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -
     return ops.search(_cities(spark, data_dir), text)
 
 
+def city_trigram_search(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
+    """As :func:`search_cities`, through an index of letter triples. The index is built on the
+    first search and used again for as long as the table's files stay the same."""
+    root = f"{output_root(spark)}/city_search_index/{fingerprint(spark, table_path(data_dir, 'cities'))}"
+    if latest_version(spark, root) is None:
+        publish_version(build_index(_cities(spark, data_dir)), root)
+    return search_index(_cities(spark, data_dir), read_latest(spark, root, "gram string, id bigint"), text)
+
+
 def sort_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table by population, largest first, NULLs last, then id; with positions."""
     order = [F.col("population").desc_nulls_last(), F.col("id").asc()]
@@ -71,6 +81,14 @@ def page_cities(spark: SparkSession, data_dir: str, page_no: int = PAGE_NO, size
     return page(_cities(spark, data_dir), order, page_no, size).select("position", *ops.CITY_COLUMNS)
 
 
+def deep_city_pages(spark: SparkSession, data_dir: str, page_no: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
+    """One page far into the table ordered by population, largest first, then id: the middle
+    page if none is named. Only rows near the page are sorted."""
+    table = _cities(spark, data_dir)
+    page_no = page_no or table.count() // (2 * size) + 1
+    return deep_page(table, [("population", True), ("id", False)], page_no, size).select("position", *ops.CITY_COLUMNS)
+
+
 def validate_city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance and first failing check of every form; rejects are written aside."""
     validated = _validated(spark, data_dir)
@@ -124,6 +142,20 @@ def cities_unknown_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unknown_country(_cities(spark, data_dir), read_table(spark, data_dir, "countries"))
 
 
+def repair_cities(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Mend names and codes that are wrong only by blanks or case, publish the table with all
+    its cities, and return each city with what was done and the fault that remains."""
+    checkpoint_dir(spark)
+    repaired = ops.repair(_cities(spark, data_dir), read_table(spark, data_dir, "countries")).checkpoint()
+    _publish(spark, repaired.select(*ops.CITY_COLUMNS), "repair_cities", table_root)
+    return repaired
+
+
+def find_existing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every accepted new city, the stored ones that it may repeat."""
+    return ops.find_existing(_cities(spark, data_dir), _validated(spark, data_dir))
+
+
 # DuckDB checks.
 LIST_CITIES_SQL = "SELECT id, city_name, population, country_code FROM cities"
 COUNTRY_CODES_SQL = "SELECT country_code FROM countries"
@@ -202,3 +234,19 @@ SELECT k.country_code, k.country_name, k.continent, count(c.id)::BIGINT AS citie
        arg_max(c.id, (c.population, -c.id)) FILTER (WHERE c.population IS NOT NULL) AS largest_id
 FROM cities c FULL JOIN countries k ON c.country_code = k.country_code GROUP BY ALL
 """
+DEEP_CITY_PAGES_SQL = f"""
+SELECT * FROM ({SORT_CITIES_SQL})
+WHERE (position - 1) // 10 = (SELECT count(*) // 20 FROM cities)
+"""
+REPAIR_CITIES_SQL = f"""
+WITH t AS (SELECT *, regexp_replace(city_name, {_BLANKS}, '', 'g') AS name,
+                  upper(regexp_replace(country_code, {_BLANKS}, '', 'g')) AS code FROM cities),
+r AS (SELECT *, CASE WHEN country_code IN (SELECT country_code FROM countries) THEN country_code
+                     WHEN code IN (SELECT country_code FROM countries) THEN code ELSE country_code END AS mended FROM t)
+SELECT id, name AS city_name, population, mended AS country_code,
+       name IS DISTINCT FROM city_name OR mended IS DISTINCT FROM country_code AS repaired,
+       CASE WHEN coalesce(name, '') = '' THEN 'missing_name'
+            WHEN coalesce(population, -1) < 0 THEN 'bad_population'
+            WHEN mended IS NULL OR mended NOT IN (SELECT country_code FROM countries) THEN 'unknown_country' END AS fault
+FROM r
+"""
