@@ -78,6 +78,33 @@ def test_overlap_bound_never_too_low():
         assert ngram_join.overlap_bound(x, y, len(a), len(b)) >= len(np.intersect1d(a, b))
 
 
+@pytest.mark.parametrize("tile_rows", [20, 2048])
+def test_components_of_loose_families(spark, monkeypatch, tile_rows):
+    """Chains of edits around common passages: many texts just link, and many just don't."""
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", tile_rows)
+    rng = random.Random(11)
+    texts = []
+    for _ in range(3):
+        passage = prose(rng, 40)
+        texts += [" ".join(passage + prose(rng, rng.randint(5, 25))) for _ in range(40)]
+        line = passage + prose(rng, 20)
+        for _ in range(40):
+            line = list(line)
+            line[rng.randrange(len(line))] = prose(rng, 1)[0]
+            texts.append(" ".join(line))
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.jaccard_components(docs).collect()}
+    assert got == dict(enumerate(root))
+    assert len(texts) / 4 < len(set(root)) < len(texts)
+
+
 def test_component_labels_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["node"]: r["label"] for r in component_labels(links, "a", "b").collect()}
