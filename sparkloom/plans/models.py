@@ -17,16 +17,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkloom.functions.split import is_test
+from sparkloom.functions.split import is_test, md5_bucket
 from sparkloom.operators import models as ops
 from sparkloom.plans.neighbors import knn_evaluate
 from sparkloom.plans.samples import SEED, TEST_PERCENT, sample_tables, split_labelled
-from sparkloom.session import checkpoint_dir, output_root
+from sparkloom.session import checkpoint_dir, output_root, run_dir
 from sparkloom.sources.tables import read_table, table_path
 from sparkloom.sources.versions import fingerprint, latest_version, publish_version, read_latest
 
 REPORT_SCHEMA = ("dataset string, model string, train_rows bigint, test_rows bigint, classes bigint, "
                  "accuracy double")
+TUNING_SCHEMA = ("dataset string, model string, setting int, cv_accuracy double, chosen boolean, test_accuracy double, "
+                 "folder string")
+#: What tuning tries, by classifier.
+TUNED = {"logistic": ("iterations", (10, 50)), "forest": ("trees", (5, 20))}
 ORCHARD_SCHEMA = "model string, train_rows bigint, test_rows bigint, accuracy double"
 
 
@@ -211,6 +215,44 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_report(spark, data_dir, SEED).drop("train_rows").unionByName(knn)
 
 
+def tune_classifiers(spark: SparkSession, data_dir: str, folder: str | None = None, candidates: dict | None = None,
+                     folds: int = 3, seed: int = SEED) -> DataFrame:
+    """Choose a setting of each classifier per dataset by cross-validation; save and score the choice.
+
+    ``candidates`` gives ``{model: (setting, values)}``. Each training sample is predicted by a
+    model that was fitted on the other folds; a sample's fold follows from the seed and its id.
+    The best share of right predictions wins, ties going to the smaller value. The winner is
+    fitted on the whole training part, saved, and scored on the test part after reloading. Test
+    samples play no part in the choice. The report, with the ``folder`` of each saved model, is
+    published as the next version in ``folder``.
+    """
+    root = folder or run_dir(spark, "tune_classifiers")
+    fitted_in = f"{root}/fit-{uuid.uuid4().hex}"
+    split, _ = split_labelled(spark, data_dir, materialize=True, seed=seed)
+    split = split.withColumn("fold", md5_bucket("fold", seed, F.col("sample_id"), base=folds))
+    filled: dict[str, list[int]] = {}
+    for r in split.where("not is_test").select("dataset", "fold").distinct().collect():
+        filled.setdefault(r["dataset"], []).append(r["fold"])
+    report = []
+    for i, dataset in enumerate(sorted(filled)):
+        part = split.where(F.col("dataset") == dataset)
+        train_part, test_part = part.where("not is_test"), part.where("is_test")
+        for kind, (setting, values) in (candidates or TUNED).items():
+            scores = {}
+            for value in sorted(values) if len(filled[dataset]) > 1 else ():
+                held_out = [ops.predict(ops.fit(kind, train_part.where(F.col("fold") != k), **{setting: value}),
+                                        train_part.where(F.col("fold") == k)) for k in sorted(filled[dataset])]
+                scores[value] = ops.accuracy(reduce(DataFrame.unionByName, held_out)).first()["accuracy"]
+            best = max(scores, key=scores.get) if scores else min(values)
+            saved = ops.save(ops.fit(kind, train_part, **{setting: best}), f"{fitted_in}/{_folder_name(i, dataset)}/{kind}")
+            test = ops.accuracy(ops.predict(ops.load(kind, saved, spark), test_part)).first()
+            won = (True, test["accuracy"] if test else None, saved)
+            report += [(dataset, kind, value, scores.get(value), *(won if value == best else (False, None, None)))
+                       for value in sorted(values)]
+    publish_version(spark.createDataFrame(report, TUNING_SCHEMA).coalesce(1), root)
+    return read_latest(spark, root).drop("folder")
+
+
 def repeat_holdout(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (10, 11, 12)) -> DataFrame:
     """Accuracy of four classifiers under several splits, with its mean and spread per dataset and
     model: a difference between two models that is smaller than their spreads may be chance."""

@@ -12,6 +12,7 @@ from sparkloom.operators import descent as ops
 from sparkloom.operators import models as mops
 from sparkloom.plans import descent as plans
 from sparkloom.plans import models as mplans
+from sparkloom.sources.versions import read_latest
 
 SAMPLES = "line_id long, features array<double>, label int"
 
@@ -221,3 +222,15 @@ def test_repeated_holdout(spark, small_dir):
         assert np.isclose(r["mean_accuracy"], np.mean(same)) and np.isclose(r["spread"], max(same) - min(same))
     compared = {(r["dataset"], r["model"]): r["accuracy"] for r in mplans.compare_classifiers(spark, small_dir).collect()}
     assert all(compared[r["dataset"], r["model"]] == r["accuracy"] for r in rows if r["seed"] == 10) and len(compared) == 15
+
+
+def test_tuned_classifiers(spark, small_dir, tmp_path):
+    rows = mplans.tune_classifiers(spark, small_dir, str(tmp_path), {"logistic": ("iterations", (12, 1))}, folds=2).collect()
+    assert len({(r["dataset"], r["setting"]) for r in rows}) == len(rows) > 0
+    for dataset in {r["dataset"] for r in rows}:
+        tried = [r for r in rows if r["dataset"] == dataset]
+        chosen, = (r for r in tried if r["chosen"])
+        assert chosen["cv_accuracy"] == max(r["cv_accuracy"] for r in tried) and chosen["test_accuracy"] is not None
+        assert all(r["test_accuracy"] is None for r in tried if not r["chosen"])
+    saved = [r["folder"] for r in read_latest(spark, str(tmp_path)).where("chosen").collect()]
+    assert len(saved) == len(rows) / 2 and all(mops.load("logistic", folder, spark).labels for folder in saved)
