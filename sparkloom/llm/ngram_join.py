@@ -6,10 +6,11 @@ link and never forms the pairs of a group of copies:
 1. *Profile.* Each text gives its shingle set's size, a 128-bit digest and a hashed
    bitmap whose width follows the size band of the set. Documents with equal digests are
    linked in a star.
-2. *Tiles.* In one fixed order of all shingles (rare before frequent), two linked sets
-   share a shingle among the first ``n - ceil(percent * n / 100) + 1`` of each. Those
-   shingles deal the documents to tiles. They travel as packed arrays, one row for each
-   bucket and task.
+2. *Tiles.* In one fixed order of all shingles (those of a single document first, then rare
+   before frequent), two linked sets share a shingle among the first
+   ``n - ceil(percent * n / 100) + 1`` of each. Those shingles deal the documents to tiles.
+   A document with enough shingles of its own is in none. The shingles travel as packed
+   arrays, one row for each bucket and task.
 3. *First pass.* Every document of a tile meets the tile's most central one. The sizes
    and the bit counts of the two bitmaps bound the overlap from above; pairs that stay
    possible are settled by intersecting the sorted shingle arrays.
@@ -22,7 +23,6 @@ list of frequent ones leaves out costs time, never a link.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.llm import wordblocks as wb
-from sparkloom.llm.selection import measured
+from sparkloom.llm.repeated_shingles import Marks, bucket_count, repeated_shingles
+from sparkloom.llm.selection import measured, without_ids
 from sparkloom.operators.components import component_labels
 from sparkloom.session import checkpoint_dir, ship_package
 
@@ -42,7 +43,6 @@ FREQUENT = 32
 MOST_FREQUENT = 1_000_000
 #: Least width of a bitmap; wider ones bound the overlap more tightly.
 BITS_PER_SHINGLE = 8
-BUCKET_SHINGLES = 2_000_000
 FLUSH_SHINGLES = 1_000_000
 TILE_ROWS = 2048
 
@@ -112,20 +112,24 @@ def profile(docs: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
     return docs.mapInArrow(_profiler(k), "id long, n long, one long, two long, bits binary")
 
 
-def _first_in_task(seen: set, values, bounds) -> np.ndarray:
-    """Marks the documents whose set this task hasn't met yet, so that copies are dealt once."""
-    one, _ = _digests(values, bounds)
-    fresh = np.zeros(len(one), bool)
-    for d, key in enumerate(one.tolist()):
-        if key not in seen:
-            seen.add(key)
-            fresh[d] = True
-    return fresh & (np.diff(bounds) > 0)
+def _shared_sets(batch: pa.RecordBatch, k: int, percent: int, marks: Marks) -> Iterator[tuple]:
+    """``(ids, shingles, bounds, places)`` for each block, of the shingles that other documents may have.
+
+    In the order of all shingles those of one document come first. ``places`` says how many
+    of a document's other shingles belong to its prefix; where that is none, nothing can
+    link it, and it has no shingles here.
+    """
+    for ids, values, bounds in _sets(batch, k):
+        n = np.diff(bounds)
+        shared = marks.of(values)
+        count = wb.sums(shared.astype(np.int64), bounds)
+        places = np.where(n > 0, np.maximum(prefix_length(n, percent) - (n - count), 0), 0)
+        kept = shared & np.repeat(places > 0, n)
+        yield ids, values[kept], np.concatenate([[0], np.cumsum(kept)])[bounds], places
 
 
-def _counter(k: int, percent: int, buckets: int):
+def _counter(k: int, percent: int, buckets: int, marked):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set = set()
         held: list[np.ndarray] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
@@ -137,11 +141,8 @@ def _counter(k: int, percent: int, buckets: int):
                 yield from packer.flush(["bucket", "values", "times"])
 
         for batch in batches:
-            for _, values, bounds in _sets(batch, k):
-                fresh = _first_in_task(seen, values, bounds)
-                n = np.diff(bounds)
-                place = np.arange(len(values)) - np.repeat(bounds[:-1], n)
-                held.append(values[place < np.repeat(np.where(fresh, prefix_length(n, percent), 0), n)])
+            for _, values, _, _ in _shared_sets(batch, k, percent, marked.value):
+                held.append(values)
                 if sum(map(len, held)) >= FLUSH_SHINGLES:
                     yield from counted()
         yield from counted()
@@ -160,9 +161,9 @@ def _heavy(table: pa.Table) -> pa.Table:
     return pa.table({"value": values[at][keep].view(np.int64), "times": total[keep]})
 
 
-def frequent_shingles(docs: DataFrame, k: int, percent: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, sorted, and in how many distinct sets each occurs."""
-    packed = docs.mapInArrow(_counter(k, percent, buckets), "bucket long, values binary, times binary")
+def frequent_shingles(docs: DataFrame, k: int, percent: int, buckets: int, marked) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, sorted, and how many of the sets that may link have each."""
+    packed = docs.mapInArrow(_counter(k, percent, buckets, marked), "bucket long, values binary, times binary")
     heavy = (packed.groupBy("bucket").applyInArrow(_heavy, "value long, times long")
              .orderBy(F.desc("times"), "value").limit(MOST_FREQUENT).toArrow())
     values = heavy["value"].to_numpy().view(_U)
@@ -170,30 +171,20 @@ def frequent_shingles(docs: DataFrame, k: int, percent: int, buckets: int) -> tu
     return values[order], heavy["times"].to_numpy()[order]
 
 
-def _prefixer(k: int, percent: int, buckets: int, shared):
+def _prefixer(k: int, percent: int, buckets: int, marked, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = shared.value
-        maybe = np.zeros(1 << 20, bool)
-        maybe[(known >> _U(44)).astype(np.int64)] = True
-        seen: set = set()
         packer = wb.Packer(buckets, np.uint32, np.int64)
         for batch in batches:
-            for ids, values, bounds in _sets(batch, k):
-                fresh = _first_in_task(seen, values, bounds)
-                n = np.diff(bounds)
-                most = np.where(fresh, prefix_length(n, percent), 0)
+            for ids, values, bounds, places in _shared_sets(batch, k, percent, marked.value):
                 rank = np.zeros(len(values), np.int64)
-                hits = np.flatnonzero(maybe[(values >> _U(44)).astype(np.int64)])
-                if len(hits):
-                    place = np.minimum(np.searchsorted(known, values[hits]), len(known) - 1)
-                    rank[hits] = np.where(known[place] == values[hits], times[place], 0)
-                    mixed = np.unique(np.searchsorted(bounds, np.flatnonzero(rank), "right") - 1)
-                    for d in mixed[fresh[mixed]].tolist():
-                        part = slice(bounds[d], bounds[d + 1])
-                        values[part] = values[part][np.argsort(rank[part], kind="stable")]
-                place = np.arange(len(values)) - np.repeat(bounds[:-1], n)
-                taken = place < np.repeat(most, n)
-                packer.add(values[taken], values[taken] >> _U(32), np.repeat(ids, most))
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                    rank = np.where(known[at] == values, times[at], 0)
+                doc = wb.owners(bounds)
+                values = values[np.lexsort((values, rank, doc))]
+                taken = np.arange(len(values)) - bounds[doc] < places[doc]
+                packer.add(values[taken], (values[taken] >> _U(32)).astype(np.uint32), ids[doc[taken]])
                 if packer.held >= FLUSH_SHINGLES:
                     yield from packer.flush(["bucket", "keys", "ids"])
         yield from packer.flush(["bucket", "keys", "ids"])
@@ -332,11 +323,18 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     facts = profile(docs, k).checkpoint()
     total = facts.agg(F.sum("n")).first()[0] or 0
-    real, texts = facts.where("n > 0 and id is not null"), docs.where("id is not null")
-    buckets = 1 << max(3, math.ceil(math.log2(max(1, total * (110 - percent) / 100 / BUCKET_SHINGLES))))
-
-    known = spark.sparkContext.broadcast(frequent_shingles(texts, k, percent, buckets))
-    tiles = (texts.mapInArrow(_prefixer(k, percent, buckets, known), "bucket long, keys binary, ids binary")
+    real = facts.where("n > 0 and id is not null")
+    firsts = real.groupBy("n", "one", "two").agg(F.min("id").alias("b"))
+    twins = (real.join(firsts, ["n", "one", "two"]).where("id != b").select(F.col("id").alias("a"), "b")
+             .distinct().checkpoint())
+    # An id that comes again with another text may be a copy here and the first of its kind there.
+    copies = twins.select(F.col("a").alias("id")).join(firsts.select(F.col("b").alias("id")), "id", "left_anti")
+    texts = without_ids(docs.where("id is not null"), copies, "id")
+    buckets = bucket_count(total)
+
+    marked = repeated_shingles(texts, k, total)
+    known = spark.sparkContext.broadcast(frequent_shingles(texts, k, percent, buckets, marked))
+    tiles = (texts.mapInArrow(_prefixer(k, percent, buckets, marked, known), "bucket long, keys binary, ids binary")
              .groupBy("bucket").applyInArrow(_tiles, "tile long, id long, pivot long, rows long")
              .distinct().checkpoint())
 
@@ -345,8 +343,6 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     met = (tiles.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
            .join(side("a"), "a").join(side("b"), "b").where(near)
            .mapInArrow(_bound_pairs(percent), "a long, b long").distinct().checkpoint())
-    twins = (real.join(real.groupBy("n", "one", "two").agg(F.min("id").alias("b")), ["n", "one", "two"])
-             .where("id != b").select(F.col("id").alias("a"), "b"))
     labels = component_labels(twins.unionByName(linked_pairs(met, texts, k, percent)), "a", "b").checkpoint()
 
     members = (tiles.where("rows > 2").join(labels, tiles["id"] == labels["node"], "left")

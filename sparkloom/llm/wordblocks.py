@@ -187,19 +187,19 @@ class Packer:
         self.mask, self.kinds, self.parts, self.held = _U(buckets - 1), kinds, [], 0
 
     def add(self, keys: np.ndarray, *arrays: np.ndarray) -> None:
-        self.parts.append((keys & self.mask, *arrays))
+        self.parts.append(((keys & self.mask).astype(np.uint32), *(x.astype(k) for x, k in zip(arrays, self.kinds))))
         self.held += len(keys)
 
     def flush(self, names: list[str]) -> Iterator[pa.RecordBatch]:
         if not self.held:
             return
         bucket, *arrays = (np.concatenate(x) for x in zip(*self.parts))
-        order = np.argsort(bucket.astype(np.uint32), kind="stable")
+        order = np.argsort(bucket, kind="stable")
         bucket = bucket[order]
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]])
         columns = [pa.array(bucket[cuts[:-1]].astype(np.int64))]
-        for x, kind in zip(arrays, self.kinds):
-            x = np.ascontiguousarray(x[order].astype(kind))
+        for x in arrays:
+            x = x[order]
             columns.append(pa.array([x[lo:hi].tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])], pa.binary()))
         self.parts, self.held = [], 0
         yield pa.RecordBatch.from_arrays(columns, names)
