@@ -337,6 +337,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     tiles = (texts.mapInArrow(_prefixer(k, percent, buckets, marked, known), "bucket long, keys binary, ids binary")
              .groupBy("bucket").applyInArrow(_tiles, "tile long, id long, pivot long, rows long")
              .distinct().checkpoint())
+    marked.destroy()
+    known.destroy()
 
     side = lambda x: real.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("bits").alias(f"bits_{x}"))
     near = F.expr(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from sparkloom.llm import wordblocks as wb
 
-BITS = 1 << 28
+BITS = 1 << 27
 BUCKET_SHINGLES = 2_000_000
 FLUSH_SHINGLES = 1_000_000
 
@@ -98,6 +98,7 @@ def repeated_shingles(docs: DataFrame, k: int, shingles: int) -> Broadcast:
     """Marks of the ``k``-word shingles that several rows of ``docs`` (column ``text``) have.
 
     ``shingles`` is about how many there are in all. The driver receives the bit array only.
+    Destroy the marks once the tables made with them are written.
     """
     buckets = bucket_count(shingles)
     parts = (docs.select("text").mapInArrow(_sender(k, buckets), "bucket long, keys binary")
