@@ -15,7 +15,9 @@ link and never forms the pairs of a group of copies:
    and the bit counts of the two bitmaps bound the overlap from above; pairs that stay
    possible are settled by intersecting the sorted shingle arrays.
 4. *Second pass.* Within a tile only documents that are still in different components can
-   add anything, so just these are compared, again by size band and bitmap first.
+   add anything, so just these are compared, again by size band and bitmap first. Those with a
+   possible partner meet again with their shingles, and only links that join components are
+   returned: many texts just short of a link are compared, but their pairs are never rows.
 
 How frequent a shingle is only decides its place in the order. A shingle that the bounded
 list of frequent ones leaves out costs time, never a link.
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkloom.llm import wordblocks as wb
@@ -44,7 +46,9 @@ MOST_FREQUENT = 1_000_000
 #: Least width of a bitmap; wider ones bound the overlap more tightly.
 BITS_PER_SHINGLE = 8
 FLUSH_SHINGLES = 1_000_000
+#: Most documents compared at once by bitmap, and about the most shingles intersected at once.
 TILE_ROWS = 2048
+TILE_SHINGLES = 2_000_000
 
 _U = np.uint64
 
@@ -234,8 +238,8 @@ def _bound_pairs(percent: int):
     return run
 
 
-def _tile_pairs(percent: int):
-    """Pairs of a tile that lie in different components and that size and bitmap allow.
+def _tile_hopefuls(percent: int):
+    """Documents of a tile that may link one in a different component, by size and bitmap.
 
     One of each such pair lies outside the tile's commonest component, so only those
     documents are taken in turn.
@@ -250,7 +254,7 @@ def _tile_pairs(percent: int):
                   for w in np.unique(width).tolist()}
         names, count = np.unique(label, return_counts=True)
         common = label == names[count.argmax()]
-        out: list[np.ndarray] = []
+        hopeful = np.zeros(len(ids), bool)
         for r in np.flatnonzero(~common).tolist():
             near = (label != label[r]) & (common | (ids > ids[r])) & (
                 100 * np.minimum(size, size[r]) >= percent * np.maximum(size, size[r]))
@@ -265,12 +269,46 @@ def _tile_pairs(percent: int):
                 rows = rows[chosen]
                 bound = overlap_bound(own, stack[chosen], size[r], size[rows])
                 rows = rows[_linked(bound, size[r], size[rows], percent)]
-                out.append(np.stack([np.full(len(rows), ids[r]), ids[rows]]))
-        a, b = np.concatenate(out, 1) if out else np.zeros((2, 0), np.int64)
+                hopeful[rows] = True
+                hopeful[r] |= len(rows) > 0
+        return table.select(["tile", "id", "label", "n"]).filter(pa.array(hopeful))
+    return run
+
+
+def _tile_links(percent: int):
+    """Links that join the components of a tile's documents, by intersecting their shingles.
+
+    Components that a link has joined are one from then on, so there are fewer links than documents.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        ids, label = table["id"].to_numpy(), table["label"].to_numpy().copy()
+        sets = [np.frombuffer(x.as_buffer(), _U) for x in table["items"]]
+        size = np.array([len(x) for x in sets])
+        starts = np.cumsum(size) - size
+        values, item = np.unique(np.concatenate(sets), return_inverse=True)
+        names, count = np.unique(label, return_counts=True)
+        out: list[tuple[int, int]] = []
+        for r in np.flatnonzero(label != names[count.argmax()]).tolist():
+            own = np.zeros(len(values), bool)
+            own[item[starts[r]: starts[r] + size[r]]] = True
+            overlap = np.add.reduceat(own[item], starts, dtype=np.int64)
+            rows = np.flatnonzero(_linked(overlap, size[r], size, percent) & (label != label[r]))
+            joined, first = np.unique(label[rows], return_index=True)
+            out += [(int(ids[r]), int(ids[x])) for x in rows[first]]
+            label[np.isin(label, joined)] = label[r]
+        a, b = np.array(out, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
     return run
 
 
+def _squares(members: DataFrame, parts: Column) -> DataFrame:
+    """Deals each tile's rows to ``parts``, and copies them so that any two of a tile meet in one ``(tile, p, q)``."""
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumns({"p": F.least("own", "other"), "q": F.greatest("own", "other"),
+                          "side": (F.col("own") > F.col("other")).cast("int")}).drop("own", "other"))
+
+
 def _set_writer(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,13 +334,15 @@ def _intersect(percent: int):
     return run
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that truly link, by intersecting the sorted shingles of whole texts.
+def shingle_sets(ids: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """``id, items``, the sorted shingles of the whole texts that ``ids`` names. Only those texts are read on."""
+    named = measured(ids.distinct())
+    return docs.join(named, "id", "left_semi").select("id", "text").mapInArrow(_set_writer(k), "id long, items binary")
 
-    Only the texts that a pair names are read on, and only their shingles move.
-    """
-    ids = measured(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_set_writer(k), "id long, items binary")
+
+def linked_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that truly link, by intersecting the sorted shingles of whole texts."""
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, k)
     side = lambda x: sets.select(F.col("id").alias(x), F.col("items").alias(f"items_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "items_a", "items_b").mapInArrow(
         _intersect(percent), "a long, b long")
@@ -350,15 +390,14 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     members = (tiles.where("rows > 2").join(labels, tiles["id"] == labels["node"], "left")
                .select("tile", "id", "rows", F.coalesce("label", "id").alias("label")))
     open_tiles = members.groupBy("tile").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
-    parts = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    later = (members.join(open_tiles.select("tile"), "tile", "left_semi").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select("tile", "id", "label", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"),
-                     (F.col("own") > F.col("other")).cast("int").alias("side"))
+    later = (_squares(members.join(open_tiles.select("tile"), "tile", "left_semi"), F.ceil(F.col("rows") / TILE_ROWS).cast("int"))
              .join(real.select("id", "n", "bits").dropDuplicates(["id"]), "id")
-             .groupBy("tile", "p", "q").applyInArrow(_tile_pairs(percent), "a long, b long").distinct().checkpoint())
-    more = linked_pairs(later, texts, k, percent)
+             .groupBy("tile", "p", "q").applyInArrow(_tile_hopefuls(percent), "tile long, id long, label long, n long")
+             .distinct().checkpoint())
+    sizes = later.groupBy("tile").agg(F.sum("n").alias("held"))
+    more = (_squares(later.drop("n").join(sizes, "tile"), F.ceil(F.col("held") / TILE_SHINGLES).cast("int"))
+            .select("tile", "p", "q", "id", "label").join(shingle_sets(later.select("id"), texts, k), "id")
+            .groupBy("tile", "p", "q").applyInArrow(_tile_links(percent), "a long, b long"))
     joined = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more),
                               "a", "b")
     return (facts.join(joined, facts["id"] == joined["node"], "left")

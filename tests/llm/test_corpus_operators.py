@@ -11,6 +11,7 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -345,3 +346,34 @@ def test_empty_tables(spark):
         assert job(none).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert bitsliced_search.top_k(vectors, vectors).count() == 0
+
+
+def test_links_of_a_tile_are_fewer_than_its_documents():
+    """Sixty texts that all link each other give a link for each but one, not one for each pair."""
+    sets = [np.arange(200, dtype=np.uint64) * np.uint64(7) for _ in range(60)]
+    for i, items in enumerate(sets):
+        items[-1] = 10_000 + i
+    table = pa.table({"id": range(60), "label": range(60), "items": pa.array([x.tobytes() for x in sets], pa.binary())})
+    links = ngram_join._tile_links(75)(table)
+    assert len(links) == 59
+    assert set(links["a"].to_pylist() + links["b"].to_pylist()) == set(range(60))
+
+
+@pytest.mark.parametrize("shingles", [50, 2_000_000])
+def test_texts_around_the_limit(spark, monkeypatch, shingles):
+    """Edited copies of one text of which few pairs link, compared in one piece and in several."""
+    monkeypatch.setattr(ngram_join, "TILE_SHINGLES", shingles)
+    rng = random.Random(5)
+    base, texts = prose(rng, 60), []
+    for i in range(24):
+        words = list(base)
+        for j in rng.sample(range(60), 1 + i % 3):
+            words[j] = f"edit{i}x{j}"
+        texts.append(" ".join(words))
+    sets, root = [shingle_set(t) for t in texts], list(range(24))
+    for a, b in itertools.combinations(range(24), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if x == high else x for x in root]
+    got = ngram_join.jaccard_components(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(root))
