@@ -234,3 +234,14 @@ def test_tuned_classifiers(spark, small_dir, tmp_path):
         assert all(r["test_accuracy"] is None for r in tried if not r["chosen"])
     saved = [r["folder"] for r in read_latest(spark, str(tmp_path)).where("chosen").collect()]
     assert len(saved) == len(rows) / 2 and all(mops.load("logistic", folder, spark).labels for folder in saved)
+
+
+def test_steps_read_only_nearby_mini_batches(spark):
+    """What a step reads must not hold the mini-batches of all steps, yet give each step its own."""
+    members = np.arange(600) % 7
+    block = (np.ones((7, 2)), np.ones(7), members, np.arange(0, 601, 6))
+    blocks = spark.sparkContext.parallelize([block], 1)
+    for first, count in ((0, 10), (90, 10), (100, 10)):
+        _, _, held, bounds = ops.steps_held(blocks, first, count).first()
+        assert held.tolist() == members[first * 6: (first + count) * 6].tolist()
+        assert bounds.tolist() == [6 * i for i in range(min(count, 100 - first) + 1)]
