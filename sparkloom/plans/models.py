@@ -210,7 +210,7 @@ def _holdout_report(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of every classifier on every dataset, one split for all."""
-    knn = (knn_evaluate(spark, data_dir).where(F.col("metric") == "manhattan")
+    knn = (knn_evaluate(spark, data_dir, metrics=("manhattan",))
            .select("dataset", F.lit("knn").alias("model"), "test_rows", "accuracy"))
     return _holdout_report(spark, data_dir, SEED).drop("train_rows").unionByName(knn)
 

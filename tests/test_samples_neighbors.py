@@ -9,6 +9,7 @@ import re
 from sparkloom.operators import neighbors as nn
 from sparkloom.operators import samples as ops
 from sparkloom.operators.facts import with_facts
+from sparkloom.plans import neighbors as neighbor_plans
 from sparkloom.plans import samples as plans
 
 FEATURES = "sample_id long, dataset string, features array<double>"
@@ -150,3 +151,8 @@ def test_k_sweep_at_five_equals_evaluate(spark, small_dir):
         return {(r["dataset"], r["metric"]): (r["score"], r["accuracy"]) for r in rows}
 
     assert by_key(sweep) == by_key(ev)
+
+
+def test_one_distance_is_scored_alone(spark, small_dir):
+    one = neighbor_plans.knn_evaluate(spark, small_dir, metrics=("manhattan",))
+    assert sorted(one.collect()) == sorted(neighbor_plans.knn_evaluate(spark, small_dir).where("metric = 'manhattan'").collect())
