@@ -84,7 +84,8 @@ def label_rows(labels: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("c", F.col("label").cast("string")))).alias("m"))
     line = F.array_join(F.transform(F.sequence(F.lit(0), F.col("w") - 1),
                                     lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(" "))), "")
-    return (all_rows.join(cells, ["image_id", "r"], "left")
+    # Both sides grow with the images, so neither may be gathered and sent to every task.
+    return (all_rows.join(cells.hint("merge"), ["image_id", "r"], "left")
             .select("image_id", F.col("r").cast("int").alias("r"), line.alias("text")))
 
 

@@ -199,3 +199,12 @@ def test_label_rows_draw_digits_and_spaces(spark):
     assert drawn == {0: " 121", 1: "    ", 2: "0   "}
     hist = {(r["label"], r["pixels"]) for r in raster_ops.histogram(labels).where(F.col("pixels") > 0).collect()}
     assert hist == {(0, 1), (1, 2), (2, 1)}
+
+
+def test_label_rows_are_joined_without_a_broadcast(spark, capsys):
+    labels = spark.createDataFrame([(1, 0, 0, 3), (1, 2, 1, 4)], "image_id long, r int, c int, label int")
+    drawn = raster_ops.label_rows(labels)
+    assert sorted(tuple(r) for r in drawn.collect()) == [(1, 0, "3 "), (1, 1, "  "), (1, 2, " 4")]
+    drawn.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "BroadcastHashJoin" not in plan.split("== Initial Plan ==")[0]
